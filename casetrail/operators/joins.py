@@ -1,0 +1,29 @@
+"""Joins against small reference tables.
+
+A reference table is broadcast only after its size has been checked against a row bound;
+above the bound the join is left to the planner (sort-merge, with AQE able to switch it at
+run time). The check reads only the small side.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# rows of a lookup table that may be shipped to every task
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when ``df`` has at most ``limit`` rows (counts at most limit + 1 rows)."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, limit) else df
+
+
+def with_small_lookup(df: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """Join ``lookup`` (one row per ``key``) onto ``df`` by ``key``."""
+    return df.join(sized_broadcast(lookup), on=key, how=how)
