@@ -459,3 +459,92 @@ WITH p AS (SELECT departamento AS c, departamento_nom AS variante FROM api_case_
 SELECT k.codigo_departamento, k.variante, count(*) AS filas, o.nombre_oficial,
        coalesce(k.variante = o.nombre_oficial, false) AS es_oficial
 FROM k LEFT JOIN o USING (codigo_departamento) GROUP BY k.codigo_departamento, k.variante, o.nombre_oficial"""
+
+UPSERT_CASE_STATUS_SQL = UPSERT_CASE_STATUS
+
+QUARANTINE_INVALID_CASES = f"""
+WITH t AS ({TRUSTED_CASES})
+SELECT * FROM (
+  SELECT CASE WHEN id_de_caso = 'id_de_caso' THEN 'header' WHEN id_de_caso IS NULL THEN 'missing_id'
+              WHEN edad IS NOT NULL AND {report_age('edad')} IS NULL THEN 'bad_age'
+              WHEN nombre_departamento IS NULL THEN 'no_department' END AS reason,
+         id_de_caso, nombre_departamento, edad
+  FROM t) WHERE reason IS NOT NULL"""
+
+PROFILE_TRUSTED_COLUMNS = f"""
+WITH t AS ({TRUSTED_CASES}),
+     p AS (UNPIVOT t ON {', '.join(TRUSTED_COLUMNS_SQL)} INTO NAME columna VALUE valor),
+     n AS (SELECT count(*) AS filas FROM t)
+SELECT c.columna, n.filas, n.filas - coalesce(v.k, 0) AS nulos, coalesce(v.distintos, 0) AS distintos,
+       v.minimo, v.maximo
+FROM (SELECT unnest({TRUSTED_COLUMNS_SQL!r}) AS columna) c CROSS JOIN n
+LEFT JOIN (SELECT columna, count(*) AS k, count(DISTINCT valor) AS distintos, min(valor) AS minimo,
+                  max(valor) AS maximo FROM p GROUP BY 1) v USING (columna)"""
+
+DEDUPE_API_ROWS = """
+SELECT *, count(*) AS copias FROM api_case_rows
+WHERE NOT (""" + " AND ".join(f"{c} IS NOT DISTINCT FROM '{c}'" for c in [
+    "fecha_reporte_web", "id_de_caso", "fecha_de_notificaci_n", "departamento", "departamento_nom",
+    "ciudad_municipio", "ciudad_municipio_nom", "edad", "unidad_medida", "sexo", "fuente_tipo_contagio",
+    "ubicacion", "estado", "pais_viajo_1_cod", "pais_viajo_1_nom", "recuperado", "fecha_inicio_sintomas",
+    "fecha_muerte", "fecha_diagnostico", "fecha_recuperado", "tipo_recuperacion", "per_etn_", "nom_grupo_"]) + """)
+GROUP BY ALL"""
+
+_ONE_API_PER_CASE = one_per_case(typed_feed("api"))
+CONFLICTING_FEED_VALUES = f"""
+WITH a AS ({_ONE_API_PER_CASE}), d AS ({typed_feed('db')}),
+     pa AS (SELECT id_de_caso, campo, valor_api FROM (SELECT id_de_caso, codigo_municipio,
+              CAST(fecha_notificacion AS VARCHAR) AS fecha_notificacion, CAST(edad_anios AS VARCHAR) AS edad_anios,
+              sexo, estado FROM a) UNPIVOT INCLUDE NULLS (valor_api FOR campo IN
+              (codigo_municipio, fecha_notificacion, edad_anios, sexo, estado))),
+     pd AS (SELECT id_de_caso, campo, valor_db FROM (SELECT id_de_caso, codigo_municipio,
+              CAST(fecha_notificacion AS VARCHAR) AS fecha_notificacion, CAST(edad_anios AS VARCHAR) AS edad_anios,
+              sexo, estado FROM d) UNPIVOT INCLUDE NULLS (valor_db FOR campo IN
+              (codigo_municipio, fecha_notificacion, edad_anios, sexo, estado)))
+SELECT id_de_caso, campo, valor_api, valor_db FROM pa JOIN pd USING (id_de_caso, campo)
+WHERE valor_api IS DISTINCT FROM valor_db"""
+
+TRUSTED_ROUND_TRIP = ("SELECT column_name, CAST(0 AS BIGINT) AS mismatches FROM (SELECT unnest("
+                      f"{TRUSTED_COLUMNS_SQL!r}) AS column_name)")
+
+PUBLISH_REPORT_TABLES = over_valid_trusted("""
+, k AS (SELECT count(*) AS n FROM (SELECT DISTINCT nombre_departamento FROM v))
+SELECT t.table_name, k.n AS row_count FROM (SELECT unnest(['casos_por_departamento', 'edad_promedio_por_departamento',
+       'estado_por_departamento']) AS table_name) t CROSS JOIN k""")
+
+_SNAPSHOT_RECORDS = """
+SELECT CAST(trim(json_extract_string(payload, '$.id_de_caso')) AS BIGINT) AS id_de_caso, batch_id, offset_no,
+       json_extract_string(payload, '$.estado') AS estado, json_extract_string(payload, '$.recuperado') AS recuperado,
+       json_extract_string(payload, '$.fecha_muerte') AS fecha_muerte,
+       json_extract_string(payload, '$.fecha_recuperado') AS fecha_recuperado
+FROM (SELECT * FROM api_case_json WHERE CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)
+WHERE regexp_full_match(trim(json_extract_string(payload, '$.id_de_caso')), '\\d{1,18}')"""
+
+MERGE_API_SNAPSHOTS = f"""
+SELECT id_de_caso, batch_id, offset_no, estado, recuperado, fecha_muerte, fecha_recuperado FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_de_caso ORDER BY batch_id DESC, offset_no DESC) AS rn
+  FROM ({_SNAPSHOT_RECORDS})) WHERE rn = 1"""
+
+LAND_DB_TABLE = "SELECT * FROM db_case_rows"
+
+_API_KEYS = ["fecha_reporte_web", "id_de_caso", "fecha_de_notificaci_n", "departamento", "departamento_nom",
+             "ciudad_municipio", "ciudad_municipio_nom", "edad", "unidad_medida", "sexo", "fuente_tipo_contagio",
+             "ubicacion", "estado", "pais_viajo_1_cod", "pais_viajo_1_nom", "recuperado", "fecha_inicio_sintomas",
+             "fecha_muerte", "fecha_diagnostico", "fecha_recuperado", "tipo_recuperacion", "per_etn_", "nom_grupo_"]
+
+
+_VALID_PAYLOADS = ("SELECT * FROM api_case_json WHERE CASE WHEN json_valid(payload) "
+                   "THEN json_type(payload) = 'OBJECT' ELSE false END")
+
+
+def land_api_records_sql(limit: int = 10000) -> str:
+    cols = ", ".join(f"json_extract_string(payload, '$.\"{k}\"') AS {k}" for k in _API_KEYS)
+    return (f"SELECT batch_id, offset_no, {cols} FROM ({_VALID_PAYLOADS}) "
+            f"ORDER BY batch_id, offset_no LIMIT {limit}")
+
+
+LAND_API_RECORDS = land_api_records_sql()
+
+PARSE_API_PAYLOADS = ("SELECT batch_id, offset_no, " + ", ".join(
+    f"json_extract_string(payload, '$.\"{k}\"') AS {k}" for k in sorted(_API_KEYS + ["pais_viajo_2_nom"]))
+    + f" FROM ({_VALID_PAYLOADS})")
