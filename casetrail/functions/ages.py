@@ -12,17 +12,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # optional sign, then digits with an optional fraction, or a bare fraction ('.', '.5', '5.')
-_DECIMAL_TEXT = r"^\s*([+-]?)(\d*)(\.\d*)?\s*$"
 _HAS_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d*)\s*$"
+_WHITESPACE = " \t\n\x0b\f\r"
 
 
 def lenient_int(c: Column) -> Column:
-    """Integer part of decimal text, truncated toward zero; NULL when unparsable or out of 32-bit range."""
+    """Integer part of decimal text, truncated toward zero; NULL when unparsable or out of 32-bit range.
+
+    One pattern check, then plain string functions: the text before the first '.' is the
+    signed integer part; an empty part (".5", "-.") is zero.
+    """
     text = c.cast("string")
-    sign = F.regexp_extract(text, _DECIMAL_TEXT, 1)
-    digits = F.regexp_extract(text, _DECIMAL_TEXT, 2)
-    whole = F.concat(sign, F.lit("0"), digits)
-    return F.when(text.rlike(_HAS_NUMBER), whole.try_cast("int"))
+    whole = F.substring_index(F.btrim(text, F.lit(_WHITESPACE)), ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
+    return F.when(text.rlike(_HAS_NUMBER), value)
 
 
 def null_if_placeholder(c: Column, placeholder: str = "0") -> Column:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from casetrail.spec import CANONICAL_STATES
 
-# Characters U+0000..U+0020 at either end, the ones a CSV round trip strips.
-_OUTER_CONTROLS = r"^[\x00-\x20]+|[\x00-\x20]+$"
+# Characters U+0000..U+0020, the ones a CSV round trip strips from both ends of a value.
+CONTROL_CHARS = "".join(chr(i) for i in range(0x21))
 
 
 def trim_controls(c: Column) -> Column:
-    """Remove leading and trailing characters U+0000-U+0020."""
-    return F.regexp_replace(c, _OUTER_CONTROLS, "")
+    """Remove leading and trailing characters U+0000-U+0020 (a plain trim, no regular expression)."""
+    return F.btrim(c, F.lit(CONTROL_CHARS))
 
 
 def clean_text(c: Column) -> Column:
@@ -23,8 +23,5 @@ def clean_text(c: Column) -> Column:
 
 def canonical_status(c: Column, states: list[str] = CANONICAL_STATES) -> Column:
     """Match a status ignoring case and outer spaces to its canonical spelling, else NULL."""
-    key = F.lower(F.trim(c))
-    out = F.when(F.lit(False), F.lit(None).cast("string"))
-    for s in states:
-        out = out.when(key == s.lower(), F.lit(s))
-    return out
+    lookup = F.create_map(*[F.lit(x) for s in states for x in (s.lower(), s)])
+    return F.try_element_at(lookup, F.lower(F.trim(c)))

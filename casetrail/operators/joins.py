@@ -27,3 +27,14 @@ def sized_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFram
 def with_small_lookup(df: DataFrame, lookup: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join ``lookup`` (one row per ``key``) onto ``df`` by ``key``."""
     return df.join(sized_broadcast(lookup), on=key, how=how)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread over the session's default parallelism when it arrives in fewer partitions.
+
+    Small inputs stored as a single file are read by one task; expensive per-row parsing then
+    runs on one core. A round-robin repartition spreads them. Inputs that already have enough
+    partitions (any large table) are returned unchanged, so no shuffle is added at scale.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df

@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions import (
-    age_in_years, canonical_status, case_id_from_text, clean_text, pad_code, parse_case_date, report_age,
+    canonical_status, case_id_from_text, clean_text, lenient_int, pad_code, parse_case_date, report_age,
 )
-from casetrail.operators.joins import with_small_lookup
+from casetrail.operators.joins import spread, with_small_lookup
 
 STANDARD_COLUMNS = [
     "id_de_caso", "fuente", "codigo_departamento", "codigo_municipio", "nombre_departamento",
@@ -27,53 +27,59 @@ STANDARD_COLUMNS = [
 _FIELDS = [c for c in STANDARD_COLUMNS if c not in ("id_de_caso", "nombre_departamento")]
 
 
-def _typed(case_id: Column, fuente: str, dept: Column, muni: Column, reporte: Column,
-           notificacion: Column, inicio: Column, diagnostico: Column, muerte: Column,
-           recuperacion: Column, edad: Column, unidad: Column, sexo: Column, contagio: Column,
-           ubicacion: Column, estado: Column, recuperado: Column, tipo_rec: Column) -> list[Column]:
-    return [
+def _typed(rows: DataFrame, case_id: Column, fuente: str, dept: str, muni: str, reporte: str, notificacion: str,
+           inicio: str, diagnostico: str, muerte: str, recuperacion: str, edad: str, unidad: str, sexo: str,
+           contagio: str, ubicacion: str, estado: str, recuperado: str, tipo_rec: str) -> DataFrame:
+    """Typed rows of one feed, named by the feed's own columns.
+
+    The age and its unit are parsed once in a first projection and then referenced; Spark keeps
+    such non-trivial expressions in their own projection instead of repeating them per branch.
+    """
+    c = F.col
+    parsed = rows.select(
         case_id.alias("id_de_caso"),
+        report_age(clean_text(c(edad).cast("string"))).alias("_edad"),
+        lenient_int(c(unidad)).alias("_unidad"),
+        clean_text(c(dept)).alias("_dept"), clean_text(c(muni)).alias("_muni"),
+        *[c(x).alias(f"_{i}") for i, x in enumerate([reporte, notificacion, inicio, diagnostico, muerte,
+                                                       recuperacion, sexo, contagio, ubicacion, estado,
+                                                       recuperado, tipo_rec])],
+    ).where(F.col("id_de_caso").isNotNull())
+    age, unit = F.col("_edad"), F.col("_unidad")
+    years = (F.when(unit == 1, age).when(unit == 2, F.floor(age / F.lit(12)).cast("int"))
+             .when((unit == 3) & age.isNotNull(), F.lit(0)))
+    return parsed.select(
+        "id_de_caso",
         F.lit(fuente).alias("fuente"),
-        pad_code(clean_text(dept), 2).alias("codigo_departamento"),
-        pad_code(clean_text(muni), 5).alias("codigo_municipio"),
-        parse_case_date(reporte).alias("fecha_reporte"),
-        parse_case_date(notificacion).alias("fecha_notificacion"),
-        parse_case_date(inicio).alias("fecha_inicio_sintomas"),
-        parse_case_date(diagnostico).alias("fecha_diagnostico"),
-        parse_case_date(muerte).alias("fecha_muerte"),
-        parse_case_date(recuperacion).alias("fecha_recuperacion"),
-        age_in_years(report_age(clean_text(edad.cast("string"))), unidad).alias("edad_anios"),
-        F.upper(clean_text(sexo)).alias("sexo"),
-        clean_text(contagio).alias("tipo_contagio"),
-        clean_text(ubicacion).alias("ubicacion"),
-        canonical_status(estado).alias("estado"),
-        clean_text(recuperado).alias("recuperado"),
-        clean_text(tipo_rec).alias("tipo_recuperacion"),
-    ]
+        pad_code(F.col("_dept"), 2).alias("codigo_departamento"),
+        pad_code(F.col("_muni"), 5).alias("codigo_municipio"),
+        *[parse_case_date(F.col(f"_{i}")).alias(n) for i, n in enumerate(
+            ["fecha_reporte", "fecha_notificacion", "fecha_inicio_sintomas", "fecha_diagnostico", "fecha_muerte",
+             "fecha_recuperacion"])],
+        years.alias("edad_anios"),
+        F.upper(clean_text(F.col("_6"))).alias("sexo"),
+        clean_text(F.col("_7")).alias("tipo_contagio"),
+        clean_text(F.col("_8")).alias("ubicacion"),
+        canonical_status(F.col("_9")).alias("estado"),
+        clean_text(F.col("_10")).alias("recuperado"),
+        clean_text(F.col("_11")).alias("tipo_recuperacion"),
+    )
 
 
 def typed_api_rows(api: DataFrame) -> DataFrame:
     """API rows with a valid id (trimmed, 1-18 digits), typed; other rows are dropped."""
-    c = F.col
-    return api.select(*_typed(
-        case_id_from_text(c("id_de_caso")), "api", c("departamento"), c("ciudad_municipio"),
-        c("fecha_reporte_web"), c("fecha_de_notificaci_n"), c("fecha_inicio_sintomas"),
-        c("fecha_diagnostico"), c("fecha_muerte"), c("fecha_recuperado"), c("edad"),
-        c("unidad_medida"), c("sexo"), c("fuente_tipo_contagio"), c("ubicacion"), c("estado"),
-        c("recuperado"), c("tipo_recuperacion"),
-    )).where(F.col("id_de_caso").isNotNull())
+    return _typed(spread(api), case_id_from_text(F.col("id_de_caso")), "api", "departamento", "ciudad_municipio",
+                  "fecha_reporte_web", "fecha_de_notificaci_n", "fecha_inicio_sintomas", "fecha_diagnostico",
+                  "fecha_muerte", "fecha_recuperado", "edad", "unidad_medida", "sexo", "fuente_tipo_contagio",
+                  "ubicacion", "estado", "recuperado", "tipo_recuperacion")
 
 
 def typed_db_rows(db: DataFrame) -> DataFrame:
     """Database rows typed by the same rules."""
-    c = F.col
-    return db.select(*_typed(
-        c("id_de_caso").cast("long"), "db", c("codigo_divipola_departamento"),
-        c("codigo_divipola_municipio"), c("fecha_reporte_web"), c("fecha_notificacion"),
-        c("fecha_inicio_sintomas"), c("fecha_diagnostico"), c("fecha_muerte"),
-        c("fecha_recuperacion"), c("edad"), c("unidad_medida_edad"), c("sexo"), c("tipo_contagio"),
-        c("ubicacion_caso"), c("estado"), c("recuperado"), c("tipo_recuperacion"),
-    )).where(F.col("id_de_caso").isNotNull())
+    return _typed(spread(db), F.col("id_de_caso").cast("long"), "db", "codigo_divipola_departamento",
+                  "codigo_divipola_municipio", "fecha_reporte_web", "fecha_notificacion", "fecha_inicio_sintomas",
+                  "fecha_diagnostico", "fecha_muerte", "fecha_recuperacion", "edad", "unidad_medida_edad", "sexo",
+                  "tipo_contagio", "ubicacion_caso", "estado", "recuperado", "tipo_recuperacion")
 
 
 def pick_one_per_case(typed: DataFrame) -> DataFrame:
