@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetrail.operators.clean import nullify_sentinels, trim_text
 from casetrail.operators.conform import conform_schema, rename_columns, union_by_name
+from casetrail.operators.joins import spread
 from casetrail.session import new_work_dir
 from casetrail.sinks.files import write_csv
 from casetrail.sources.files import read_csv_parts
@@ -44,7 +45,7 @@ def clean_trusted(df: DataFrame) -> DataFrame:
 
 def trusted_cases(api: DataFrame, db: DataFrame) -> DataFrame:
     """The trusted rows, computed without going through files."""
-    return clean_trusted(stack_conformed(api, db))
+    return clean_trusted(stack_conformed(spread(api), spread(db)))
 
 
 def trusted_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

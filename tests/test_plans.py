@@ -21,16 +21,24 @@ def nodes(p: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}\b", p, flags=re.M))
 
 
-def test_trusted_build_is_map_only(spark, sf001):
+def hash_exchanges(p: str) -> int:
+    return len(re.findall(r"Arguments: hashpartitioning", p))
+
+
+def test_trusted_build_is_map_only(spark, sf001, tmp_path):
     p = plan(trusted_from_tables(spark, sf001))
-    assert nodes(p, "Exchange") == 0
+    # single-file inputs are only spread round-robin over the cores; nothing is hash-shuffled
+    assert hash_exchanges(p) == 0
     assert nodes(p, "Scan parquet") == 2
+    for t in ["api_case_rows", "db_case_rows"]:
+        spark.read.parquet(f"{sf001}/{t}.parquet").repartition(16).write.parquet(str(tmp_path / f"{t}.parquet"))
+    assert nodes(plan(trusted_from_tables(spark, str(tmp_path))), "Exchange") == 0
 
 
 def test_fused_report_reads_each_feed_once_and_shuffles_once(spark, sf001):
     p = plan(refined_report(trusted_from_tables(spark, sf001)))
     assert nodes(p, "Scan parquet") == 2
-    assert nodes(p, "Exchange") == 1
+    assert hash_exchanges(p) == 1
     assert "partial_count" in p
 
 
