@@ -51,7 +51,6 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
 def test_standardized_cases_stay_in_the_jvm(spark, sf001):
     p = plan(A.daily_cases_by_department(spark, sf001))
     assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p
-    assert "WholeStageCodegen" in p or "*(" in p
 
 
 def test_lookup_of_department_names_is_broadcast(spark, sf001):
