@@ -548,3 +548,18 @@ LAND_API_RECORDS = land_api_records_sql()
 PARSE_API_PAYLOADS = ("SELECT batch_id, offset_no, " + ", ".join(
     f"json_extract_string(payload, '$.\"{k}\"') AS {k}" for k in sorted(_API_KEYS + ["pais_viajo_2_nom"]))
     + f" FROM ({_VALID_PAYLOADS})")
+
+_SIGNATURE = "codigo_municipio, sexo, edad_anios, fecha_notificacion, fecha_inicio_sintomas"
+LINK_CASE_RECORDS = f"""
+WITH RECURSIVE
+  r AS ({typed_feed('api')} UNION ALL {typed_feed('db')}),
+  e AS (SELECT DISTINCT id_de_caso AS node, {_SIGNATURE} FROM r
+        WHERE codigo_municipio IS NOT NULL AND sexo IS NOT NULL AND edad_anios IS NOT NULL
+          AND fecha_notificacion IS NOT NULL AND fecha_inicio_sintomas IS NOT NULL),
+  k AS (SELECT node, min(node) OVER (PARTITION BY {_SIGNATURE}) AS kmin FROM e),
+  p AS (SELECT node AS a, kmin AS b FROM k UNION SELECT kmin, node FROM k),
+  cc(node, label) AS (SELECT a, a FROM p UNION SELECT p.b, cc.label FROM cc JOIN p ON p.a = cc.node),
+  lab AS (SELECT node, min(label) AS label FROM cc GROUP BY node),
+  s AS ({STANDARDIZED_CASES}),
+  g AS (SELECT s.id_de_caso, coalesce(lab.label, s.id_de_caso) AS grupo FROM s LEFT JOIN lab ON lab.node = s.id_de_caso)
+SELECT id_de_caso, grupo, count(*) OVER (PARTITION BY grupo) AS tamano FROM g"""
