@@ -116,7 +116,7 @@ def read_id_ranges(table: DataFrame, column: str, num_ranges: int) -> DataFrame:
     c = F.col(column)
     parts = []
     for i in range(num_ranges):
-        cond = F.lit(True)
+        cond = c.isNotNull()
         if i > 0:
             cond = cond & (c >= cuts[i - 1])
         if i < num_ranges - 1:
