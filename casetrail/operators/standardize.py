@@ -108,8 +108,3 @@ def standardize_cases(api: DataFrame, db: DataFrame, divipola: DataFrame) -> Dat
     cases = pick_one_per_case(typed_api_rows(api).unionByName(typed_db_rows(db)))
     named = with_small_lookup(cases, department_names(divipola), "codigo_departamento")
     return named.select(*STANDARD_COLUMNS)
-
-
-def standardize_single_feed(typed: DataFrame) -> DataFrame:
-    """One row per id from one typed feed alone (used when feeds are compared with each other)."""
-    return pick_one_per_case(typed)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casetrail.operators import changes, epi, quality
-from casetrail.operators.standardize import STANDARD_COLUMNS, standardize_cases as _standardize
+from casetrail.operators.standardize import standardize_cases as _standardize
 from casetrail.plans.refined import valid_case_rows
 from casetrail.plans.trusted import trusted_from_tables
 from casetrail.sources.tables import load_table
