@@ -16,6 +16,7 @@ the register order and ``record`` the record's JSON text as sent.
 from __future__ import annotations
 
 import json
+import sys
 import urllib.parse
 import urllib.request
 
@@ -101,6 +102,14 @@ class RegisterSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the source; its code is shipped to the Python workers with it.
+
+    Pickling this module by value means executors need no installed copy of the package to
+    run the page reader.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(RegisterSource)
 
 
