@@ -563,3 +563,36 @@ WITH RECURSIVE
   s AS ({STANDARDIZED_CASES}),
   g AS (SELECT s.id_de_caso, coalesce(lab.label, s.id_de_caso) AS grupo FROM s LEFT JOIN lab ON lab.node = s.id_de_caso)
 SELECT id_de_caso, grupo, count(*) OVER (PARTITION BY grupo) AS tamano FROM g"""
+
+_RENAMES = {"fecha_de_notificaci_n": "fecha_notificacion", "unidad_medida": "unidad_medida_edad",
+            "ubicacion": "ubicacion_caso", "departamento_nom": "nombre_departamento",
+            "ciudad_municipio_nom": "nombre_municipio", "per_etn_": "pertenencia_etnica",
+            "nom_grupo_": "nombre_grupo_etnico", "pais_viajo_1_cod": "codigo_iso_pais",
+            "pais_viajo_1_nom": "nombre_pais", "fecha_recuperado": "fecha_recuperacion"}
+
+
+def _feed_checks(feed: str, table: str, columns: list[str]) -> str:
+    rid = "trim(CAST(id_de_caso AS VARCHAR))"
+    zeros = " + ".join(f"(CASE WHEN CAST({c} AS VARCHAR) = '0000-00-00 00:00:00' THEN 1 ELSE 0 END)" for c in columns)
+    renamed = "CASE column_name " + " ".join(f"WHEN '{a}' THEN '{b}'" for a, b in _RENAMES.items()) + \
+        " ELSE column_name END" if feed == "api" else "column_name"
+    trusted = ", ".join(f"'{c}'" for c in TRUSTED_COLUMNS_SQL)
+    names = f"(SELECT {renamed} AS n FROM information_schema.columns WHERE table_name = '{table}')"
+    return f"""
+    SELECT '{feed}' AS feed, check_name, n FROM (
+      SELECT count(*) AS rows_read,
+             count(*) FILTER (WHERE {rid} = 'id_de_caso') AS header_rows,
+             count(*) FILTER (WHERE {rid} IS NULL OR {rid} = '') AS missing_id,
+             coalesce(sum({zeros}), 0) AS zero_dates,
+             count(*) FILTER (WHERE {report_age(clean('edad'))} IS NULL
+                              AND {rid} IS DISTINCT FROM 'id_de_caso') AS unknown_age,
+             (SELECT count(*) FROM (SELECT unnest([{trusted}]) AS t) WHERE t NOT IN (SELECT n FROM {names}))
+               AS columns_filled,
+             (SELECT count(*) FROM {names} WHERE n NOT IN ({trusted})) AS columns_dropped
+      FROM {table})
+    UNPIVOT (n FOR check_name IN (rows_read, header_rows, missing_id, zero_dates, unknown_age, columns_filled,
+                                  columns_dropped))"""
+
+
+VALIDATE_FEEDS = (_feed_checks("api", "api_case_rows", _API_KEYS) + " UNION ALL "
+                  + _feed_checks("db", "db_case_rows", TRUSTED_COLUMNS_SQL))
