@@ -38,15 +38,15 @@ def report_age(c: Column) -> Column:
     return lenient_int(null_if_placeholder(c))
 
 
-def age_in_years(age: Column, unit: Column) -> Column:
-    """Age in whole years from an age and its unit (1 years, 2 months, 3 days); NULL for other units."""
-    u = lenient_int(unit)
-    return (
-        F.when(age.isNull(), F.lit(None).cast("int"))
-        .when(u == 1, age)
-        .when(u == 2, F.floor(age / F.lit(12)).cast("int"))
-        .when(u == 3, F.lit(0))
-    )
+def age_in_years(age: Column, unit_code: Column) -> Column:
+    """Age in whole years from an age and its unit code (1 years, 2 months, 3 days); NULL for other units.
+
+    ``unit_code`` is the parsed integer code (``lenient_int`` of the unit text); pass columns
+    computed in an earlier projection so each is evaluated once per row.
+    """
+    return (F.when(unit_code == 1, age)
+            .when(unit_code == 2, F.floor(age / F.lit(12)).cast("int"))
+            .when((unit_code == 3) & age.isNotNull(), F.lit(0)))
 
 
 def age_band(age_years: Column, width: int = 10, top: int = 90) -> Column:

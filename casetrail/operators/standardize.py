@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from casetrail.functions import (
-    canonical_status, case_id_from_text, clean_text, lenient_int, pad_code, parse_case_date, report_age,
+    age_in_years, canonical_status, case_id_from_text, clean_text, lenient_int, pad_code, parse_case_date,
+    report_age,
 )
 from casetrail.operators.joins import spread, with_small_lookup
 
@@ -45,9 +46,7 @@ def _typed(rows: DataFrame, case_id: Column, fuente: str, dept: str, muni: str,
                                                        recuperacion, sexo, contagio, ubicacion, estado,
                                                        recuperado, tipo_rec])],
     ).where(F.col("id_de_caso").isNotNull())
-    age, unit = F.col("_edad"), F.col("_unidad")
-    years = (F.when(unit == 1, age).when(unit == 2, F.floor(age / F.lit(12)).cast("int"))
-             .when((unit == 3) & age.isNotNull(), F.lit(0)))
+    years = age_in_years(F.col("_edad"), F.col("_unidad"))
     return parsed.select(
         "id_de_caso",
         F.lit(fuente).alias("fuente"),

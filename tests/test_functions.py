@@ -80,6 +80,6 @@ def test_clean_text_trims_controls(spark):
 def test_age_units_and_bands(spark):
     df = spark.createDataFrame([(30, "1"), (30, "2"), (30, "3"), (30, "9"), (None, "3"), (95, "1"), (-1, "1")],
                                "a int, u string")
-    years = age_in_years(F.col("a"), F.col("u"))
+    years = age_in_years(F.col("a"), lenient_int(F.col("u")))
     got = [tuple(r) for r in df.select(years, age_band(years)).collect()]
     assert got == [(30, 30), (2, 0), (0, 0), (None, None), (None, None), (95, 90), (-1, None)]
