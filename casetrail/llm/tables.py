@@ -6,6 +6,7 @@ import shutil
 import tempfile
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -48,3 +49,13 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def keep_texts(docs: DataFrame, decide) -> DataFrame:
+    """The rows of ``docs`` for whose texts ``decide(list of str)`` gives True, with all their columns."""
+    id_and_text(docs)
+
+    def keep(batches):
+        for batch in batches:
+            yield batch.filter(pa.array(decide([t or "" for t in batch["text"].to_pylist()]), pa.bool_()))
+    return docs.mapInArrow(keep, docs.schema)
