@@ -3,12 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from casetrail.llm.decontamination import benchmark_hits
+from casetrail.llm.encoding import default_tokenizer
 from casetrail.llm.exact_copies import exact_copies
+from casetrail.llm.packing import packed_documents
 from casetrail.llm.tables import read_table
+from casetrail.llm.token_files import read_token_files, write_token_files
+from casetrail.session import new_work_dir
 
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which documents have equal texts, and which one of each group stays."""
     return (exact_copies(read_table(spark, tables_dir, "documents"))
             .select("doc_id", "keep_id", "group_size", "kept", "text_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document consists of passages of benchmark items, and of which items."""
+    hits = benchmark_hits(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return hits.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                       F.sha2(ids.cast("binary"), 256).alias("items_sha256"), "contaminated", "spans")
+
+
+def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all documents as flat token files and list where each lies in them."""
+    out = new_work_dir(spark, "token-files")
+    write_token_files(read_table(spark, tables_dir, "documents"), out, default_tokenizer("word_bpe_49k.json"), end_id=2)
+    return read_token_files(spark, out)
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pack all documents into as few sequences of at most 1024 tokens as best fit finds."""
+    return packed_documents(read_table(spark, tables_dir, "documents"), default_tokenizer("byte_bpe_50k.json"), end_id=2)
