@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casetrail.llm.decontamination import benchmark_hits
 from casetrail.llm.encoding import default_tokenizer
 from casetrail.llm.exact_copies import exact_copies
+from casetrail.llm.near_copies import near_copies
 from casetrail.llm.packing import packed_documents
 from casetrail.llm.tables import read_table
 from casetrail.llm.token_files import read_token_files, write_token_files
@@ -38,3 +39,8 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of at most 1024 tokens as best fit finds."""
     return packed_documents(read_table(spark, tables_dir, "documents"), default_tokenizer("byte_bpe_50k.json"), end_id=2)
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by a similarity of at least 0.75 of their word shingles."""
+    return near_copies(read_table(spark, tables_dir, "documents"))
