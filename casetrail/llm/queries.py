@@ -11,7 +11,9 @@ from casetrail.llm.exact_copies import exact_copies
 from casetrail.llm.near_copies import near_copies
 from casetrail.llm.packing import packed_documents
 from casetrail.llm.tables import read_table
+from casetrail.llm.token_counts import token_counts
 from casetrail.llm.token_files import read_token_files, write_token_files
+from casetrail.llm.toxicity import toxicity
 from casetrail.session import new_work_dir
 
 
@@ -44,3 +46,13 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by a similarity of at least 0.75 of their word shingles."""
     return near_copies(read_table(spark, tables_dir, "documents"))
+
+
+def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document, for planning a token budget."""
+    return token_counts(read_table(spark, tables_dir, "documents"), default_tokenizer("piece_bpe_32k.model"))
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity and whether the filter rejects it."""
+    return toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
