@@ -10,6 +10,7 @@ from casetrail.llm.encoding import default_tokenizer
 from casetrail.llm.exact_copies import exact_copies
 from casetrail.llm.near_copies import near_copies
 from casetrail.llm.packing import packed_documents
+from casetrail.llm.repeated_passages import remove_repeats
 from casetrail.llm.tables import read_table
 from casetrail.llm.token_counts import token_counts
 from casetrail.llm.token_files import read_token_files, write_token_files
@@ -56,3 +57,11 @@ def unigram_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's toxicity and whether the filter rejects it."""
     return toxicity(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages of 400 bytes or more that also occur elsewhere."""
+    removed = "aggregate(removed, 0L, (n, s) -> n + s.end - s.start)"
+    return (remove_repeats(read_table(spark, tables_dir, "documents"))
+            .select("doc_id", "n_bytes", F.expr(removed).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                    F.sha2("kept", 256).alias("kept_sha256")))
