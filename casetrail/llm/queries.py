@@ -10,6 +10,7 @@ from casetrail.llm.encoding import default_tokenizer
 from casetrail.llm.exact_copies import exact_copies
 from casetrail.llm.near_copies import near_copies
 from casetrail.llm.packing import packed_documents
+from casetrail.llm.personal_data import KINDS, personal_data
 from casetrail.llm.repeated_passages import remove_repeats
 from casetrail.llm.tables import read_table
 from casetrail.llm.token_counts import token_counts
@@ -65,3 +66,12 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (remove_repeats(read_table(spark, tables_dir, "documents"))
             .select("doc_id", "n_bytes", F.expr(removed).alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
                     F.sha2("kept", 256).alias("kept_sha256")))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document holds e-mail or IP addresses, card or phone numbers."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["by_pattern"])
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["by_pattern"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    return (personal_data(read_table(spark, tables_dir, "documents"))
+            .select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")))
