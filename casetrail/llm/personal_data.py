@@ -27,7 +27,7 @@ from casetrail.llm.tables import id_and_text
 from casetrail.llm.tagger import Tagger, codes
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE = 1000
+SAMPLE = 600
 WIDTH, STEP = 96, 48
 _host = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _name = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
