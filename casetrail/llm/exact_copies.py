@@ -96,8 +96,8 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     share that id, one is. same_rows counts the rows with this row's id and text.
     """
     names = store(document_names(docs, block_bytes), "document-names")
-    groups = names.groupBy("level", "name").agg(
-        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size"))
+    groups = store(names.groupBy("level", "name").agg(  # stored, so that Spark can split a large group's join
+        F.max(F.struct("doc_id", "row")).alias("keep"), F.count(F.lit(1)).alias("group_size")), "copy-groups")
     repeats = (names.groupBy("level", "name", "doc_id").agg(F.count(F.lit(1)).alias("same_rows"))
                .where("same_rows > 1").withColumnRenamed("doc_id", "same_id"))
     return (names.join(groups, ["level", "name"])
