@@ -35,6 +35,8 @@ class Encoder:
         self.starts = np.zeros(size, bool)
         self.starts[[i for t, i in vocabulary.items() if t[0] == "Ġ"]] = True
         self.joined = bool(self.starts.any())
+        # where white space is dropped, a digit is a token of its own and can stand between words
+        self.zero = None if self.joined or len(zero := self._encode([" 0 00"])[0]) != 3 or len(set(zero)) > 1 else zero[0]
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
@@ -42,6 +44,16 @@ class Encoder:
 
     def _learn(self, new: list[str]) -> None:
         """Remember the ids of each word with a blank before it."""
+        if self.zero is not None:
+            plain = [w for w in new if "0" not in w]
+            for k in range(0, len(plain), 1000):
+                part = plain[k:k + 1000]
+                ids = self._encode([" 0 ".join(part)])[0]
+                cuts = [-self.width, *(np.flatnonzero(ids == self.zero) * self.width).tolist(), ids.nbytes]
+                if len(cuts) == len(part) + 1:
+                    raw = ids.tobytes()
+                    self.known.update(zip(part, [raw[a + self.width:b] for a, b in zip(cuts, cuts[1:])]))
+            new = [w for w in new if w not in self.known]
         if self.joined:
             for k in range(0, len(new), 1000):
                 part = new[k:k + 1000]
@@ -56,14 +68,17 @@ class Encoder:
             self.known.update(zip(new, [x.tobytes() for x in self._encode([" " + w for w in new])]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [_inner.split(t) if _odd.search(t) else t.split(" ") for t in texts]
+        if self.zero is not None:  # white space never matters
+            cut = [["", *t.replace("\n", " ").split(" ")] for t in texts]
+        else:
+            cut = [_inner.split(t) if _odd.search(t) else t.split(" ") for t in texts]
         seen = set().union(*(c[1:] for c in cut))
         if len(self.known) > MAX_WORDS:
             self.known.clear()
         self._learn([w for w in seen if w not in self.known])
-        first = self._encode([c[0] for c in cut])
         get = self.known.__getitem__
-        return [f.tobytes() + b"".join(map(get, c[1:])) for f, c in zip(first, cut)]
+        first = [x.tobytes() for x in self._encode([c[0] for c in cut])] if self.zero is None else [b""] * len(cut)
+        return [f + b"".join(map(get, c[1:])) for f, c in zip(first, cut)]
 
 
 _encoders: dict[str, Encoder] = {}

@@ -40,6 +40,8 @@ KEYS = 33  # retained values that make keys
 SHORT = 28  # sets up to this size have keys of single values
 PAIRED = 21  # sets from this size on have keys of adjacent values; linked sets share one of the two kinds
 UNSURE = 29  # common values in a union sketch of SKETCH that a similar pair has but for a chance of 1e-7
+WIDE = 512  # values that are compared within long lists; smaller sets are compared exactly
+LONG = 40  # members of a long list
 BLOCK = 2000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -68,14 +70,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-            pa.array([s[:SKETCH].astype(np.int64) for s in sets], pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "set_name", "sketch"])
+            pa.array([s[:SKETCH].astype(np.int64) for s in sets], pa.list_(pa.int64())),
+            pa.array([(s[:WIDE] >> np.uint64(32)).astype(np.int32) for s in sets], pa.list_(pa.int32()))],
+            ["doc_id", "n_shingles", "set_name", "sketch", "wide"])
 
 
 def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_name, sketch) per row; equal set names mean equal sets, NULL an empty one."""
+    """(doc_id, n_shingles, set_name, sketch, wide) per row; equal set names mean equal sets, NULL an empty one.
+
+    ``wide`` has the upper halves of up to WIDE smallest values.
+    """
     return id_and_text(docs).mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_name binary, sketch array<long>")
+        _sketch, "doc_id long, n_shingles long, set_name binary, sketch array<long>, wide array<int>")
 
 
 def _postings(classes: DataFrame) -> DataFrame:
@@ -120,10 +126,11 @@ def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
                  .mapInArrow(_confirm, "a long, b long"), "links")
 
 
-def _compare(ids: np.ndarray, components: np.ndarray, sizes: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+def _compare(ids: np.ndarray, components: np.ndarray, sizes: np.ndarray, rows: np.ndarray, values: np.ndarray,
+             kept: int = WIDE) -> np.ndarray:
     """Pairs of list members, of different components, whose sketches have enough values in common.
 
-    ``rows`` and ``values`` hold the sketches: the member and the retained value.
+    ``rows`` and ``values`` hold the sketches, of up to ``kept`` values: the member and the retained value.
     """
     _, column, often = np.unique(values, return_inverse=True, return_counts=True)
     rows, column = rows[often[column] > 1], column[often[column] > 1]
@@ -140,8 +147,10 @@ def _compare(ids: np.ndarray, components: np.ndarray, sizes: np.ndarray, rows: n
     row, b = np.nonzero(common)
     a = rest[row]
     larger, smaller = np.maximum(sizes[a], sizes[b]), np.minimum(sizes[a], sizes[b])
-    need = np.where(larger < SKETCH, SIMILAR * larger, 100 * UNSURE)
-    good = (components[a] != components[b]) & (largest[b] | (a < b)) & (100 * smaller >= SIMILAR * larger) & (100 * common[row, b] >= need)
+    # of similar sets, the larger one has this share in common, and its sketch about the same
+    share = SIMILAR / (100 + SIMILAR) * (1 + smaller / larger)
+    need = np.where(larger <= kept, larger * share - 1e-3, kept * share - 5.5 * np.sqrt(kept * share * (1 - share)))
+    good = (components[a] != components[b]) & (largest[b] | (a < b)) & (100 * smaller >= SIMILAR * larger) & (common[row, b] >= need)
     return np.stack([ids[a[good]], ids[b[good]]])
 
 
@@ -152,12 +161,12 @@ def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         edges = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1).tolist(), table.num_rows]
         sketch = table["sketch"].combine_chunks()
         values, places = sketch.flatten().to_numpy(), np.append(0, np.cumsum(sketch.value_lengths().to_numpy()))
-        ids, components, sizes = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles"))
+        ids, components, sizes, kept = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "kept"))
         found = [np.empty((2, 0), np.int64)]
         for i, j in zip(edges, edges[1:]):
             if j - i > 1:
                 rows = np.repeat(np.arange(j - i), np.diff(places[i:j + 1]))
-                found.append(_compare(ids[i:j], components[i:j], sizes[i:j], rows, values[places[i]:places[j]]))
+                found.append(_compare(ids[i:j], components[i:j], sizes[i:j], rows, values[places[i]:places[j]], int(kept[i])))
         a, b = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
         return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
@@ -185,8 +194,9 @@ def _open_pairs(members: DataFrame, classes: DataFrame, components: DataFrame) -
             .withColumn("blocks", F.expr(f"cast(ceil(n / {BLOCK}) as int)"))
             .withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .withColumn("kept", F.expr(f"if(n > {LONG}, {WIDE}, {SKETCH})"))
             .select("key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
-                    "doc_id", "component", "n_shingles", "sketch"))
+                    "doc_id", "component", "n_shingles", "kept", F.expr("slice(wide, 1, kept)").alias("sketch")))
     return (rows.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
             .mapInArrow(_compare_lists, "a long, b long").distinct())
 
@@ -196,7 +206,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     docs = id_and_text(docs)
     drawn = store(sketches(docs), "sketches")
     named = drawn.where("set_name is not null and doc_id is not null")
-    classes = store(named.groupBy("set_name").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("r"))
+    classes = store(named.groupBy("set_name").agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "wide")).alias("r"))
                     .select("set_name", "r.*"), "shingle-sets")
     same = (named.select("doc_id", "set_name").join(classes.select("set_name", F.col("doc_id").alias("b")), "set_name")
             .where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))

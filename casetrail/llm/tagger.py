@@ -109,7 +109,7 @@ class Tagger:
         self._back(x[::-1], "1", sb, dh[::-1, :, self.hidden:], to)
         return float((total - gold).mean()), {k: v / N for k, v in to.items()}
 
-    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 10, batch: int = 128, rate: float = 0.01, seed: int = 0) -> float:
+    def fit(self, x: np.ndarray, y: np.ndarray, epochs: int = 16, batch: int = 128, rate: float = 0.03, seed: int = 0) -> float:
         """Adam steps over windows in random order; gives the last epoch's mean loss."""
         random, step, losses = np.random.default_rng(seed), 0, [0.0]
         mean = {k: np.zeros_like(v) for k, v in self.p.items()}

@@ -48,14 +48,15 @@ def features(text: str) -> np.ndarray:
 
 
 def fit(rows: list[np.ndarray], labels: np.ndarray, earlier: np.ndarray, seed: int = 0,
-        alpha: float = 3.0, share: float = 0.01, l2: float = 0.01) -> Model:
+        alpha: float = 3.0, noise: float = 1 / 3, l2: float = 0.01) -> Model:
     """Logistic regression by FTRL-proximal steps; ``earlier`` holds a column for each earlier category.
 
-    A feature gets a weight only if more than about ``share`` of the positive rows speak for it.
+    Chance adds up to about the square root of the number of positive rows; a feature gets a weight
+    only if more than ``noise`` of that speaks for it.
     """
     if not 0 < labels.sum() < len(labels):
         return {-1: -50.0}
-    l1 = max(1.0, share * labels.sum())
+    l1 = max(1.0, noise * np.sqrt(labels.sum()))
     size, extra = 1 << BITS, earlier.shape[1]
     z, n = np.zeros(size + extra + 1), np.zeros(size + extra + 1)
     l1s = np.full(size + extra + 1, l1)
