@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # optional sign, then digits with an optional fraction, or a bare fraction ('.', '.5', '5.')
-_HAS_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d*)\s*$"
+_HAS_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d*)\s*\z"
 _WHITESPACE = " \t\n\x0b\f\r"
 
 

@@ -9,24 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
-DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}$"
-EPOCH_PATTERN = r"^\d+$"
+from casetrail.functions.text import trim_controls
+
+ISO_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
+DMY_PATTERN = r"^\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}:\d{2}\z"
+EPOCH_PATTERN = r"^\d+\z"
 _MS_PER_DAY = 86_400_000
 
 
 def parse_iso_date(c: Column) -> Column:
     """DATE of 'YYYY-MM-DD HH:MM:SS' text, else NULL."""
-    t = F.trim(c)
+    t = trim_controls(c)
     return F.when(t.rlike(ISO_PATTERN), F.try_to_date(t, "yyyy-MM-dd HH:mm:ss"))
 
 
 def parse_case_date(c: Column) -> Column:
     """DATE from any of the three encodings (epoch milliseconds read as UTC); anything else NULL."""
-    t = F.trim(c.cast("string"))
+    t = trim_controls(c.cast("string"))
     epoch_day = F.floor(t.try_cast("long") / F.lit(_MS_PER_DAY))
     return (
         F.when(t.rlike(ISO_PATTERN), F.try_to_date(t, "yyyy-MM-dd HH:mm:ss"))
         .when(t.rlike(DMY_PATTERN), F.try_to_date(t, "d/M/yyyy H:mm:ss"))
-        .when(t.rlike(r"^\d{1,15}$"), F.date_from_unix_date(epoch_day.cast("int")))
+        .when(t.rlike(r"^\d{1,15}\z"), F.date_from_unix_date(epoch_day.cast("int")))
     )

@@ -24,4 +24,4 @@ def clean_text(c: Column) -> Column:
 def canonical_status(c: Column, states: list[str] = CANONICAL_STATES) -> Column:
     """Match a status ignoring case and outer spaces to its canonical spelling, else NULL."""
     lookup = F.create_map(*[F.lit(x) for s in states for x in (s.lower(), s)])
-    return F.try_element_at(lookup, F.lower(F.trim(c)))
+    return F.try_element_at(lookup, F.lower(trim_controls(c)))

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrail.functions import age_band
-from casetrail.operators.joins import sized_broadcast
 from casetrail.spec import DEATH, SERIAL_INTERVAL_PERCENT
 
 DEPT = "codigo_departamento"
@@ -286,7 +285,7 @@ def impute_missing_age(cases: DataFrame) -> DataFrame:
     medians = (cases.where(F.col("edad_anios").isNotNull()).groupBy(*keys)
                .agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY edad_anios)").cast("int").alias("_med")))
     cond = [cases[k].eqNullSafe(medians[k]) for k in keys]
-    joined = cases.join(sized_broadcast(medians), cond, "left")
+    joined = cases.join(medians, cond, "left")
     return joined.select(
         cases["id_de_caso"],
         F.coalesce(cases["edad_anios"], F.col("_med")).alias("edad"),

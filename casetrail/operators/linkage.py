@@ -1,12 +1,9 @@
 """Grouping case ids that share identical personal and date details.
 
 Links are never materialised as pairs: every record points at its signature (a star), so a
-signature shared by many records costs one row per record, not one per pair. Components are
-found by min-label propagation over the bipartite id-signature graph: each round, a signature
-takes the smallest label of its ids and each id the smallest label of its signatures. Labels
-only decrease, so the sum of labels stops changing exactly when the labelling is stable.
-Every round's labels are checkpointed to the shared checkpoint folder, which cuts the lineage
-and lets a lost executor be recovered without replaying earlier rounds.
+signature shared by many records costs one row per record, not one per pair: each record is
+linked with the smallest id of its signature. The records are typed once and stored in the
+shared checkpoint folder before the components are searched.
 """
 
 from __future__ import annotations
@@ -14,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from casetrail.operators.components import connected_components
 from casetrail.operators.standardize import typed_api_rows, typed_db_rows
 from casetrail.session import shared_dir
 
@@ -31,30 +29,17 @@ def record_signatures(api: DataFrame, db: DataFrame) -> DataFrame:
             .select(F.col("id_de_caso").alias("node"), F.struct(*SIGNATURE).alias("key")).distinct())
 
 
-def _label_sum(labels: DataFrame) -> int:
-    return int(labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0] or 0)
-
-
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """(node, label): label is the smallest node reachable through shared keys."""
-    shared_dir(edges.sparkSession)
-    key_min = edges.groupBy("key").agg(F.min("node").alias("kl"))
-    labels = edges.join(key_min, "key").groupBy("node").agg(F.min("kl").alias("label")).checkpoint()
-    total = _label_sum(labels)
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("kl"))
-        best = edges.join(key_label, "key").groupBy("node").agg(F.min("kl").alias("label"))
-        labels = best.checkpoint()
-        new_total = _label_sum(labels)
-        if new_total == total:
-            return labels
-        total = new_total
-    raise RuntimeError(f"labels did not settle in {max_rounds} rounds")
+def group_labels(records: DataFrame) -> DataFrame:
+    """(node, label): label is the smallest node reachable through shared keys, for nodes that share one."""
+    shared_dir(records.sparkSession)
+    records = records.checkpoint()
+    smallest = records.groupBy("key").agg(F.min("node").alias("label"))
+    return connected_components(records.join(smallest, "key").select("node", "label")).toDF("node", "label")
 
 
 def link_case_records(cases: DataFrame, api: DataFrame, db: DataFrame) -> DataFrame:
     """One row per case id: grupo, the smallest id of its component, and tamano, its size."""
-    labels = connected_components(record_signatures(api, db))
+    labels = group_labels(record_signatures(api, db))
     ids = cases.select("id_de_caso")
     grouped = (ids.join(labels.withColumnRenamed("node", "id_de_caso"), "id_de_caso", "left")
                .select("id_de_caso", F.coalesce("label", "id_de_caso").alias("grupo")))

@@ -16,7 +16,6 @@ from casetrail.functions import (
     age_in_years, canonical_status, case_id_from_text, clean_text, lenient_int, pad_code, parse_case_date,
     report_age,
 )
-from casetrail.operators.joins import spread, with_small_lookup
 
 STANDARD_COLUMNS = [
     "id_de_caso", "fuente", "codigo_departamento", "codigo_municipio", "nombre_departamento",
@@ -67,7 +66,7 @@ def _typed(rows: DataFrame, case_id: Column, fuente: str, dept: str, muni: str,
 
 def typed_api_rows(api: DataFrame) -> DataFrame:
     """API rows with a valid id (trimmed, 1-18 digits), typed; other rows are dropped."""
-    return _typed(spread(api), case_id_from_text(F.col("id_de_caso")), "api", "departamento", "ciudad_municipio",
+    return _typed(api, case_id_from_text(F.col("id_de_caso")), "api", "departamento", "ciudad_municipio",
                   "fecha_reporte_web", "fecha_de_notificaci_n", "fecha_inicio_sintomas", "fecha_diagnostico",
                   "fecha_muerte", "fecha_recuperado", "edad", "unidad_medida", "sexo", "fuente_tipo_contagio",
                   "ubicacion", "estado", "recuperado", "tipo_recuperacion")
@@ -75,7 +74,7 @@ def typed_api_rows(api: DataFrame) -> DataFrame:
 
 def typed_db_rows(db: DataFrame) -> DataFrame:
     """Database rows typed by the same rules."""
-    return _typed(spread(db), F.col("id_de_caso").cast("long"), "db", "codigo_divipola_departamento",
+    return _typed(db, F.col("id_de_caso").cast("long"), "db", "codigo_divipola_departamento",
                   "codigo_divipola_municipio", "fecha_reporte_web", "fecha_notificacion", "fecha_inicio_sintomas",
                   "fecha_diagnostico", "fecha_muerte", "fecha_recuperacion", "edad", "unidad_medida_edad", "sexo",
                   "tipo_contagio", "ubicacion_caso", "estado", "recuperado", "tipo_recuperacion")
@@ -105,5 +104,5 @@ def department_names(divipola: DataFrame) -> DataFrame:
 def standardize_cases(api: DataFrame, db: DataFrame, divipola: DataFrame) -> DataFrame:
     """One typed row per case id, with the code table's department name."""
     cases = pick_one_per_case(typed_api_rows(api).unionByName(typed_db_rows(db)))
-    named = with_small_lookup(cases, department_names(divipola), "codigo_departamento")
+    named = cases.join(department_names(divipola), "codigo_departamento", "left")
     return named.select(*STANDARD_COLUMNS)

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrail.operators.conform import records_to_table
-from casetrail.operators.joins import sized_broadcast
 from casetrail.session import new_work_dir
 from casetrail.sinks.files import land_csv, land_json
 from casetrail.sources import api as api_source
@@ -56,16 +55,19 @@ def fetch_register(spark: SparkSession, staging: str, limit: int, page_size: int
 
 
 def take_first_valid(fetched: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
-    """(taken, quarantined): the first ``limit`` valid records by position, and the invalid ones before the cut."""
+    """(taken, quarantined): the first ``limit`` valid records by position, and the invalid ones before the cut.
+
+    Nothing is cut while the limit isn't reached, so invalid records at the end count too.
+    """
     valid = fetched.where("_ok")
     per_page = valid.groupBy("page").agg(F.count("*").alias("_n"))
     before = per_page.withColumn(
         "_before", F.coalesce(F.sum("_n").over(Window.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)),
                               F.lit(0)))
-    ranked = (valid.join(sized_broadcast(before.select("page", "_before")), "page")
+    ranked = (valid.join(before.select("page", "_before"), "page")
               .withColumn("_rank", F.col("_before") + F.row_number().over(Window.partitionBy("page").orderBy("position"))))
     taken = ranked.where(F.col("_rank") <= limit).drop("_before", "_rank", "_ok")
-    last = taken.agg(F.max("position").alias("_cut"))
+    last = taken.agg(F.when(F.count(F.lit(1)) >= limit, F.max("position")).alias("_cut"))
     quarantined = (fetched.where(~F.col("_ok")).crossJoin(F.broadcast(last))
                    .where(F.col("_cut").isNull() | (F.col("position") < F.col("_cut"))).drop("_cut", "_ok"))
     return taken, quarantined

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -36,11 +37,13 @@ def publish_tables(spark: SparkSession, database: str, paths_by_table: dict[str,
     """Load each folder's Parquet files into ``database.table``; try every table before failing.
 
     ``mode`` is ``overwrite`` (default: a second publish leaves the same rows) or ``append``.
+    Each table gets a new folder, so one left over from a stopped run or an earlier session is no obstacle.
     Returns one row per published table with the row count the table holds afterwards.
     """
     if mode not in ("overwrite", "append"):
         raise ValueError("mode must be overwrite or append")
     ensure_database(spark, database, location)
+    base = spark.catalog.getDatabase(database).locationUri.rstrip("/")
     counts: list[tuple[str, int]] = []
     failed: dict[str, str] = {}
     for table, path in paths_by_table.items():
@@ -49,7 +52,10 @@ def publish_tables(spark: SparkSession, database: str, paths_by_table: dict[str,
             continue
         name = f"`{database}`.`{table}`"
         try:
-            read_parquet(spark, path).write.mode(mode).saveAsTable(name)
+            writer = read_parquet(spark, path).write.mode(mode)
+            if mode == "overwrite" or not spark.catalog.tableExists(name):
+                writer = writer.option("path", f"{base}/{table}-{uuid.uuid4().hex[:12]}")
+            writer.saveAsTable(name)
             counts.append((table, spark.table(name).count()))
         except Exception as exc:  # every table is attempted; failures are reported together
             log.error("publishing %s failed: %s", table, exc)

@@ -27,7 +27,7 @@ def hash_exchanges(p: str) -> int:
 
 def test_trusted_build_is_map_only(spark, sf001, tmp_path):
     p = plan(trusted_from_tables(spark, sf001))
-    # single-file inputs are only spread round-robin over the cores; nothing is hash-shuffled
+    # projections only: nothing is shuffled
     assert hash_exchanges(p) == 0
     assert nodes(p, "Scan parquet") == 2
     for t in ["api_case_rows", "db_case_rows"]:
