@@ -72,6 +72,6 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each document holds e-mail or IP addresses, card or phone numbers."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     base = F.filter("spans", lambda s: s["by_pattern"])
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["by_pattern"] & (s["kind"] == k))).cast("long").alias(f"n_{k}") for k in KINDS]
+    counts = [F.expr(f"cast(size(filter(spans, s -> s.by_pattern and s.kind = '{k}')) as long)").alias(f"n_{k}") for k in KINDS]
     return (personal_data(read_table(spark, tables_dir, "documents"))
             .select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")))
