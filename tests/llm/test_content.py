@@ -8,7 +8,7 @@ from casetrail.llm import toxicity as tox
 from casetrail.llm.chat_windows import chat_windows, escape, read_back, read_turns, unescape, windows
 from casetrail.llm.decontamination import benchmark_hits, drop_contaminated, words
 from casetrail.llm.encoding import default_tokenizer
-from casetrail.llm.personal_data import labelled_windows, pattern_spans, tagged_spans
+from casetrail.llm.personal_data import labelled_windows, pattern_spans, personal_data, tagged_spans
 from casetrail.llm.tagger import Tagger
 
 
@@ -110,3 +110,12 @@ def test_tagger_gradient_and_learning():
     tagger.fit(*labelled_windows([make() for _ in range(150)]), epochs=25)
     unseen = [make().replace("+1 ", "") for _ in range(40)]
     assert sum(any(s[0] == "phone" for s in found) for found in tagged_spans(tagger, unseen)) >= 32
+
+
+def test_personal_data_of_odd_rows(spark):
+    # made-up addresses
+    rows = [(1, "write to a@b.example now"), (1, "write to a@b.example now"), (2, None), (None, ""), (3, "host 10.0.0.1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, [(s.kind, s.start, s.end) for s in r.spans if s.by_pattern]) for r in personal_data(docs).collect()]
+    assert got == [(1, [("email", 9, 20)])] * 2 + [(2, []), (None, []), (3, [("ip", 5, 13)])]
+    assert personal_data(docs.limit(0)).count() == 0
