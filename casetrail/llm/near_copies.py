@@ -70,18 +70,20 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-            pa.array([s[:SKETCH].astype(np.int64) for s in sets], pa.list_(pa.int64())),
-            pa.array([(s[:WIDE] >> np.uint64(32)).astype(np.int32) for s in sets], pa.list_(pa.int32()))],
-            ["doc_id", "n_shingles", "set_name", "sketch", "wide"])
+            pa.array([s[:SKETCH].astype(np.int64) for s in sets], pa.list_(pa.int64()))],
+            ["doc_id", "n_shingles", "set_name", "sketch"])
 
 
-def sketches(docs: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, set_name, sketch, wide) per row; equal set names mean equal sets, NULL an empty one.
+def _wide_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Upper halves of up to WIDE smallest values."""
+    for batch in batches:
+        values = [(shingles(t)[:WIDE] >> np.uint64(32)).astype(np.int32) for t in batch["text"].to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values, pa.list_(pa.int32()))], ["doc_id", "wide"])
 
-    ``wide`` has the upper halves of up to WIDE smallest values.
-    """
-    return id_and_text(docs).mapInArrow(
-        _sketch, "doc_id long, n_shingles long, set_name binary, sketch array<long>, wide array<int>")
+
+def sketches(docs: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, set_name, sketch) per row; equal set names mean equal sets, NULL an empty one."""
+    return id_and_text(docs).mapInArrow(_sketch, "doc_id long, n_shingles long, set_name binary, sketch array<long>")
 
 
 def _postings(classes: DataFrame) -> DataFrame:
@@ -117,10 +119,16 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _in_pairs(rows: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
+    """The rows whose doc_id is in a pair, stored, so that joining both sides doesn't move all rows twice."""
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    return store(rows.join(wanted, "doc_id", "left_semi"), name)
+
+
 def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    likely = store(_likely(pairs, classes), "likely-pairs")
-    wanted = likely.select(F.col("a").alias("doc_id")).union(likely.select("b")).distinct()
-    texts = store(docs.join(wanted, "doc_id", "left_semi"), "likely-texts")
+    pairs = store(pairs, "pairs")
+    likely = store(_likely(pairs, _in_pairs(classes, pairs, "pair-sketches")), "likely-pairs")
+    texts = _in_pairs(docs, likely, "likely-texts")
     side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
     return store(likely.join(side("b"), "b").join(side("a"), "a").select("a", "text_a", "b", "text_b")
                  .mapInArrow(_confirm, "a long, b long"), "links")
@@ -184,19 +192,26 @@ def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pairs(held)
 
 
-def _open_pairs(members: DataFrame, classes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs that share a list, may be similar, and are not yet in one component."""
+def _open_pairs(members: DataFrame, classes: DataFrame, components: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs that share a list, may be similar, and are not yet in one component.
+
+    Only members of long lists get a wide sketch, drawn from their texts again.
+    """
     labelled = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                 .withColumn("component", F.coalesce("component", "doc_id")))
     mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
-    rows = (labelled.join(mixed, "key").join(classes, "doc_id")
+    unsettled = store(labelled.join(mixed, "key"), "unsettled-lists")
+    in_long = unsettled.where(f"n > {LONG}").select("doc_id").distinct()
+    wide = docs.join(in_long, "doc_id", "left_semi").mapInArrow(_wide_sketch, "doc_id long, wide array<int>")
+    rows = (unsettled.join(classes, "doc_id").join(wide, "doc_id", "left")
             .withColumn("blocks", F.expr(f"cast(ceil(n / {BLOCK}) as int)"))
             .withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
             .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
             .withColumn("kept", F.expr(f"if(n > {LONG}, {WIDE}, {SKETCH})"))
             .select("key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
-                    "doc_id", "component", "n_shingles", "kept", F.expr("slice(wide, 1, kept)").alias("sketch")))
+                    "doc_id", "component", "n_shingles", "kept",
+                    F.expr(f"if(n > {LONG}, wide, transform(sketch, v -> cast(shiftright(v, 32) as int)))").alias("sketch")))
     return (rows.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
             .mapInArrow(_compare_lists, "a long, b long").distinct())
 
@@ -206,7 +221,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     docs = id_and_text(docs)
     drawn = store(sketches(docs), "sketches")
     named = drawn.where("set_name is not null and doc_id is not null")
-    classes = store(named.groupBy("set_name").agg(F.min(F.struct("doc_id", "n_shingles", "sketch", "wide")).alias("r"))
+    classes = store(named.groupBy("set_name").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("r"))
                     .select("set_name", "r.*"), "shingle-sets")
     same = (named.select("doc_id", "set_name").join(classes.select("set_name", F.col("doc_id").alias("b")), "set_name")
             .where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
@@ -216,7 +231,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
     members = store(postings.join(lists, "key"), "list-members")
 
     links = _links(members.where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), classes, docs)
-    rest = _open_pairs(members, classes, store(connected_components(links), "components"))
+    rest = _open_pairs(members, classes, store(connected_components(links), "components"), docs)
     links = links.union(_links(rest, classes, docs))
     components = connected_components(links.union(same)).withColumnRenamed("node", "doc_id")
     return (drawn.select("doc_id", "n_shingles").join(components, "doc_id", "left")
