@@ -67,18 +67,27 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def json_object(text: Column) -> Column:
+    """The keys and values of a text that is one JSON object and nothing else, otherwise NULL.
+
+    The parser stops at the end of the first value. Read as the first of two array elements, a
+    text with anything after its object is malformed or gives another number of elements.
+    """
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>")
+    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+
+
 def records_to_table(df: DataFrame, column: str, keys: list[str], keep: list[str] | None = None,
                      valid_flag: str | None = None) -> DataFrame:
     """Turn a column of JSON object text into one text column per key.
 
-    Values are returned as sent: JSON strings unchanged, other JSON values as their JSON text.
-    Keys absent from a record give NULL. ``keep`` columns are carried in front. Rows whose text
-    is not a JSON object are dropped, unless ``valid_flag`` names a boolean column to add.
+    JSON strings are returned unchanged, other JSON values as JSON text. Keys absent from a
+    record give NULL. ``keep`` columns are carried in front. Rows whose text is not a JSON
+    object are dropped, unless ``valid_flag`` names a boolean column to add.
     """
     keep = keep or []
-    parsed = F.from_json(F.col(column), T.MapType(T.StringType(), T.StringType()))
-    obj = df.select(*keep, parsed.alias("_rec"), F.col(column).alias("_raw"))
-    is_object = F.col("_rec").isNotNull() & F.trim(F.col("_raw")).startswith("{")
+    obj = df.select(*keep, json_object(F.col(column)).alias("_rec"))
+    is_object = F.col("_rec").isNotNull()
     cols = [*keep, *[F.col("_rec").getItem(k).alias(k) for k in keys]]
     if valid_flag:
         return obj.select(*cols, is_object.alias(valid_flag))
@@ -87,5 +96,4 @@ def records_to_table(df: DataFrame, column: str, keys: list[str], keep: list[str
 
 def json_object_keys_of(df: DataFrame, column: str) -> DataFrame:
     """Distinct top-level keys found in a column of JSON object text, one row per key."""
-    return (df.select(F.explode(F.json_object_keys(F.col(column))).alias("key"))
-            .where(F.col("key").isNotNull()).distinct())
+    return df.select(F.explode(F.map_keys(json_object(F.col(column)))).alias("key")).distinct()

@@ -325,3 +325,19 @@ def sample_cases(cases: DataFrame, fraction: float = 0.01, seed: int = 7) -> Dat
     u = F.pmod(F.xxhash64(F.lit(seed), F.col("id_de_caso")), F.lit(buckets))
     return (cases.where(u < F.lit(int(round(fraction * buckets))))
             .select("id_de_caso", DEPT, "fecha_notificacion", "edad_anios", "estado"))
+
+
+def reporting_completeness(cases: DataFrame, within: tuple[int, ...] = (7, 14, 28)) -> DataFrame:
+    """Per notification week, the share of its cases published so many days after its Sunday.
+
+    A share is NULL where the latest publication of all lies before that day.
+    """
+    dated = cases.where(F.col("fecha_notificacion").isNotNull() & F.col("fecha_reporte").isNotNull())
+    waited = F.datediff("fecha_reporte", F.date_add("semana", 6))
+    weekly = (dated.withColumn("semana", iso_monday(F.col("fecha_notificacion"))).groupBy("semana")
+              .agg(F.count(F.lit(1)).alias("casos"), F.max("fecha_reporte").alias("_latest"),
+                   *[F.count_if(waited <= d).alias(f"_{d}") for d in within]))
+    latest = F.max("_latest").over(Window.partitionBy())  # over one row per calendar week
+    return (weekly.withColumn("_latest", latest)
+            .select("semana", "casos", *[F.when(F.col("_latest") >= F.date_add("semana", 6 + d), F.col(f"_{d}") / F.col("casos"))
+                                         .alias(f"completo_{d}") for d in within]))

@@ -111,34 +111,29 @@ def cluster_curves(cases: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
 
 # --- forecasting ---------------------------------------------------------------------------------
 
-def forecast_daily(cases: DataFrame, horizon: int = 14, level_days: int = 14, season_weeks: int = 8,
-                   until: str | None = None) -> DataFrame:
-    """Per department, daily forecasts for ``horizon`` days after its last day (or ``until``).
+def forecast_daily(cases: DataFrame, horizon: int = 14, level_days: int = 14, until: str | None = None) -> DataFrame:
+    """Per department, daily forecasts for the ``horizon`` days after the last day of all (or ``until``).
 
     The forecast is the recent level (mean of the last ``level_days`` days) times a day-of-week
-    factor (each weekday's mean over the last ``season_weeks`` weeks relative to the overall mean
-    of that period). Both come from windowed aggregates over the dense daily series.
+    factor (the weekday's share of the cases in all whole weeks up to the last day). Days
+    without cases count as 0, also after a department's own last case.
     """
-    dense = dense_daily_cases(cases)
+    daily = dense_daily_cases(cases)
     if until:
-        dense = dense.where(F.col("fecha") <= F.to_date(F.lit(until)))
-    last = dense.groupBy(DEPT).agg(F.max("fecha").alias("_last"))
-    recent = dense.join(last, DEPT)
-    season_start = F.date_sub("_last", 7 * season_weeks - 1)
-    level = (recent.where(F.col("fecha") > F.date_sub("_last", level_days))
-             .groupBy(DEPT).agg((F.sum("casos") / F.lit(float(level_days))).alias("_level")))
-    seasonal = recent.where(F.col("fecha") >= season_start)
-    overall = seasonal.groupBy(DEPT).agg((F.sum("casos") / F.lit(float(7 * season_weeks))).alias("_mean"))
-    by_day = seasonal.groupBy(DEPT, F.dayofweek("fecha").alias("_dow")).agg(
-        (F.sum("casos") / F.lit(float(season_weeks))).alias("_dmean"))
-    factors = by_day.join(overall, DEPT).select(
-        DEPT, "_dow", F.when(F.col("_mean") > 0, F.col("_dmean") / F.col("_mean")).otherwise(1.0).alias("_f"))
-    steps = last.select(DEPT, "_last", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("horizonte"))
-    future = steps.withColumn("fecha", F.date_add("_last", F.col("horizonte"))).withColumn(
-        "_dow", F.dayofweek("fecha"))
-    return (future.join(level, DEPT).join(factors, [DEPT, "_dow"], "left")
-            .select(DEPT, "fecha", F.col("horizonte").cast("int").alias("horizonte"),
-                    (F.col("_level") * F.coalesce("_f", F.lit(1.0))).alias("prevision")))
+        daily = daily.where(F.col("fecha") <= F.to_date(F.lit(until)))
+    span = daily.agg(F.max("fecha").alias("_last"), (F.datediff(F.max("fecha"), F.min("fecha")) + 1).alias("_span"))
+    aged = daily.crossJoin(F.broadcast(span)).withColumn("_ago", F.datediff("_last", "fecha"))  # one row
+    casos_if = lambda wanted: F.sum(F.when(wanted, F.col("casos")).otherwise(0))
+    in_weeks = F.col("_ago") < F.col("_span") - F.col("_span") % 7
+    weekday = F.pmod(-F.col("_ago"), F.lit(7))  # that of the last day is 0
+    history = aged.groupBy(DEPT, "_last").agg(
+        (casos_if(F.col("_ago") < level_days) / F.lit(float(level_days))).alias("_level"),
+        casos_if(in_weeks).alias("_total"),
+        F.array(*[casos_if(in_weeks & (weekday == i)) for i in range(7)]).alias("_by_weekday"))
+    steps = history.withColumn("horizonte", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    factor = F.when(F.col("_total") > 0, 7 * F.get("_by_weekday", F.col("horizonte") % 7) / F.col("_total")).otherwise(1.0)
+    return steps.select(DEPT, F.date_add("_last", F.col("horizonte")).alias("fecha"), "horizonte",
+                        (F.col("_level") * factor).alias("prevision"))
 
 
 def nowcast(cases: DataFrame, as_of: str | None = None, recent_days: int = 28, max_delay: int = 60,

@@ -235,3 +235,11 @@ def status_as_of(spark: SparkSession, tables_dir: str, instant: str = "2021-06-3
     return changes.upsert_case_status(standardized(spark, tables_dir), known)
 
 
+def hospital_occupancy_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hospital and intensive-care cases per department and day, to plan beds."""
+    return changes.hospital_occupancy(standardized(spark, tables_dir), _updates(spark, tables_dir))
+
+
+def reporting_completeness_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How complete a week's count was 7, 14 and 28 days after it ended."""
+    return epi.reporting_completeness(standardized(spark, tables_dir))

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from casetrail.operators.conform import records_to_table
+from casetrail.operators.conform import json_object, records_to_table
 from casetrail.session import new_work_dir
 from casetrail.sinks.files import land_csv, land_json
 from casetrail.sources import api as api_source
@@ -28,11 +28,6 @@ from casetrail.spec import API_COLUMNS
 DEFAULT_LIMIT = 10_000
 
 
-def _is_object(record: F.Column) -> F.Column:
-    parsed = F.from_json(record, "map<string,string>")
-    return parsed.isNotNull() & F.trim(record).startswith("{")
-
-
 def fetch_register(spark: SparkSession, staging: str, limit: int, page_size: int, **source_options) -> DataFrame:
     """Fetched pages holding at least ``limit`` valid records, or every record if fewer exist.
 
@@ -43,7 +38,7 @@ def fetch_register(spark: SparkSession, staging: str, limit: int, page_size: int
     while valid < limit and not exhausted:
         pages = max(1, math.ceil((limit - valid) / page_size))
         batch = api_source.read_pages(spark, next_page, pages, page_size, **source_options)
-        batch.withColumn("_ok", _is_object(F.col("record"))).write.mode("overwrite").parquet(
+        batch.withColumn("_ok", json_object(F.col("record")).isNotNull()).write.mode("overwrite").parquet(
             f"{staging}/round={round_no}")
         stats = spark.read.parquet(f"{staging}/round={round_no}").agg(
             F.count("*").alias("n"), F.count_if("_ok").alias("v")).first()

@@ -596,3 +596,20 @@ def _feed_checks(feed: str, table: str, columns: list[str]) -> str:
 
 VALIDATE_FEEDS = (_feed_checks("api", "api_case_rows", _API_KEYS) + " UNION ALL "
                   + _feed_checks("db", "db_case_rows", TRUSTED_COLUMNS_SQL))
+
+HOSPITAL_OCCUPANCY_BY_DAY = over_cases("""
+, u AS (SELECT DISTINCT ON (update_id) * FROM case_status_updates),
+  g AS (SELECT CAST(unnest(generate_series(CAST(min(reported_at) AS DATE), CAST(max(reported_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS fecha FROM u),
+  i AS (SELECT id_de_caso, op, lower(trim(ubicacion_caso)) AS lugar, CAST(reported_at AS DATE) AS desde,
+               CAST(lead(reported_at) OVER (PARTITION BY id_de_caso ORDER BY reported_at, update_id) AS DATE) AS hasta FROM u)
+SELECT codigo_departamento, fecha, count(*) AS hospitalizados, count(*) FILTER (WHERE lugar = 'hospital uci') AS en_uci
+FROM i JOIN g ON fecha >= desde AND (hasta IS NULL OR fecha < hasta) JOIN s USING (id_de_caso)
+WHERE op = 'U' AND lugar IN ('hospital', 'hospital uci') AND codigo_departamento IS NOT NULL GROUP BY 1, 2""")
+
+REPORTING_COMPLETENESS_BY_WEEK = over_cases("""
+, d AS (SELECT CAST(date_trunc('week', fecha_notificacion) AS DATE) AS semana, fecha_reporte FROM s
+        WHERE fecha_notificacion IS NOT NULL AND fecha_reporte IS NOT NULL),
+  m AS (SELECT max(fecha_reporte) AS hoy FROM d)
+SELECT semana, count(*) AS casos, """ + ", ".join(
+    f"CASE WHEN any_value(hoy) >= semana + {6 + n} THEN count(*) FILTER (WHERE fecha_reporte <= semana + {6 + n}) / count(*) END AS completo_{n}"
+    for n in (7, 14, 28)) + " FROM d, m GROUP BY semana")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from casetrail.functions.codes import case_id_from_text, pad_code
 from casetrail.functions.dates import parse_case_date
+from casetrail.operators.conform import records_to_table
 from casetrail.operators.linkage import group_labels
+from casetrail.operators.models import forecast_daily
 from casetrail.plans.landing import take_first_valid
 from casetrail.sinks.catalog import publish_tables
 from casetrail.streaming.log_table import EpochLog
@@ -52,3 +54,19 @@ def test_invalid_records_at_the_end_are_quarantined(spark, limit, quarantined):
 def test_long_chains_of_links(spark):
     rows = [(i, k) for i in range(130) for k in (i, i + 1)]
     assert {r.label for r in group_labels(spark.createDataFrame(rows, "node long, key long")).collect()} == {0}
+
+
+def test_only_whole_json_objects_are_records(spark):
+    texts = [' \t{"a":"1"}', '{"a":"1"} x', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', '["a"]', '"a"', "null", "", None, '{"a":{"b":[1]}}']
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, t string")
+    got = {r["i"]: r["a"] for r in records_to_table(rows, "t", ["a"], keep=["i"]).collect()}
+    assert got == {0: "1", 9: '{"b":[1]}'}
+
+
+def test_forecast_days_are_the_same_for_all_departments(spark):
+    days = [("05", f"2021-03-{d:02}") for d in range(1, 22)] + [("11", "2021-03-02"), ("11", "2021-03-20")]
+    cases = spark.createDataFrame(days, "codigo_departamento string, fecha string").withColumn("fecha_notificacion", F.to_date("fecha"))
+    got = {(r[0], str(r[1])): r[3] for r in forecast_daily(cases.drop("fecha"), 7).collect()}
+    assert {k for k in got} == {(d, f"2021-03-{k}") for d in ("05", "11") for k in range(22, 29)}
+    assert all(abs(got["05", f"2021-03-{k}"] - 1) < 1e-9 for k in range(22, 29))
+    assert abs(got["11", "2021-03-23"] - 7 / 2 / 14) < 1e-9 and got["11", "2021-03-22"] == 0  # its cases fell on a Tuesday and a Saturday
