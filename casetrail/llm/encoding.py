@@ -31,12 +31,14 @@ class Encoder:
         size = max(vocabulary.values()) + 1
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         self.width = self.dtype.itemsize
-        # where the first token of a word shows its blank, many words can be encoded in one call
+        # where white space is dropped and a digit is a token of its own, digits can stand between
+        # words, so that many are encoded in one call
+        zero = self._encode([" 0 00"])[0]
+        self.zero = zero[0] if len(zero) == 3 and len(set(zero)) == 1 else None
+        # the same goes where the first token of a word shows its blank
         self.starts = np.zeros(size, bool)
         self.starts[[i for t, i in vocabulary.items() if t[0] == "Ġ"]] = True
-        self.joined = bool(self.starts.any())
-        # where white space is dropped, a digit is a token of its own and can stand between words
-        self.zero = None if self.joined or len(zero := self._encode([" 0 00"])[0]) != 3 or len(set(zero)) > 1 else zero[0]
+        self.joined = self.zero is None and bool(self.starts.any())
         self.known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
