@@ -10,6 +10,7 @@ from casetrail.operators.linkage import group_labels
 from casetrail.operators.models import forecast_daily
 from casetrail.plans.landing import take_first_valid
 from casetrail.sinks.catalog import publish_tables
+from casetrail.sinks.versions import read_version, write_version
 from casetrail.streaming.log_table import EpochLog
 
 
@@ -32,6 +33,22 @@ def test_half_written_snapshot_is_not_read(spark, tmp_path):
     assert log.current(spark).count() == 40
 
 
+def test_stop_while_replacing_a_table_keeps_the_old_one(spark, tmp_path):
+    path = str(tmp_path)
+    assert read_version(spark, path) is None
+    write_version(spark, path, lambda folder: spark.range(5).write.parquet(folder))
+
+    def stop_midway(folder):
+        spark.range(2).write.parquet(folder)
+        raise RuntimeError("stopped")
+    with pytest.raises(RuntimeError, match="stopped"):
+        write_version(spark, path, stop_midway)
+    old = read_version(spark, path)
+    assert old.count() == 5
+    write_version(spark, path, lambda folder: old.union(spark.range(5, 8)).write.parquet(folder))
+    assert read_version(spark, path).count() == 8
+
+
 def test_publishing_onto_a_leftover_folder(spark, tmp_path):
     spark.range(5).write.parquet(f"{tmp_path}/in")
     spark.range(9).write.parquet(f"{tmp_path}/db/report")  # from an earlier session
