@@ -7,11 +7,13 @@ at the same place. Two windows can only be equal if the suffixes at their marks
 
 1. Marks with equal strings are grouped. Marks whose whole surroundings are equal form a class,
    and one member stands for it.
-2. Where a group has several classes, their suffixes are dealt to sorted buckets by their leading
-   bytes, split at sampled values. Suffixes that begin alike are in one bucket, so no match
-   crosses a boundary. Each bucket sorts its suffixes by multikey quicksort; neighbours tell how
-   far texts agree to the right, and the same sort of the reversed text before them to the left.
-3. Each class learns which windows around its mark are repeated, and its members' documents
+2. Groups of more than GROUP classes, as around a licence that many documents quote, are divided
+   by the text next to the shared string until each part fits in memory (see ``divide``).
+3. Where a group has several classes, their suffixes are dealt to sorted buckets by their leading
+   bytes, split at sampled values. A group is in one bucket, so no match crosses a boundary. Each
+   bucket sorts its suffixes by multikey quicksort; neighbours tell how far texts agree to the
+   right, and the same sort of the reversed text before them to the left.
+4. Each class learns which windows around its mark are repeated, and its members' documents
    lose them.
 
 All texts are judged as UTF-8 bytes on the input. NULL text is empty. Matches never cross
@@ -33,6 +35,7 @@ from casetrail.llm.tables import id_and_text, store
 
 LENGTH = 400
 GRAM = 200
+GROUP = 4096  # classes compared in memory at once, of at most LENGTH + GRAM bytes each
 STRETCH = 1 << 21  # bytes hashed at once
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _CODES = np.random.default_rng(7).integers(1, 1 << 63, 256, np.uint64)
@@ -134,12 +137,45 @@ def repeated_windows(before: list[bytes], after: list[bytes], often: np.ndarray,
     return least, most
 
 
+def divide(suffixes: DataFrame, length: int, gram: int, most: int) -> tuple[DataFrame, DataFrame]:
+    """Groups of at most ``most`` classes to compare, and the windows found repeated on the way.
+
+    A window starts 0 to ``length - gram`` bytes before its mark. A large group is divided by halves
+    of this range: windows that start ``low`` to ``high`` bytes before the mark can only be equal if the
+    ``low`` bytes before it and the ``length - high`` from it on are. Classes that agree on all text that
+    a range can reach have all its windows in common, and one of them goes on for the rest. In a range
+    of one start all classes agree, so the division ends.
+    """
+    least, far = (length - F.length("after")).cast("long").alias("least"), F.length("before").cast("long").alias("most")
+    columns = ["part", "gram", "around", "often", "before", "after"]
+    suffixes = suffixes.withColumn("part", F.col("gram"))
+    groups = suffixes.where(F.col("classes") <= most).select(columns)
+    large = suffixes.where(F.col("classes") > most).withColumn("low", F.lit(0)).withColumn("high", F.lit(length - gram))
+    repeated = large.where("often > 1").select("gram", "around", least, far)
+    while not large.isEmpty():
+        ranges = F.expr("explode(array(struct(low, (low + high) div 2 as high), struct((low + high) div 2 + 1 as low, high)))")
+        halves = (large.select("part", "gram", "around", "before", "after", ranges.alias("r"))
+                  .select("part", "gram", "around", "before", "after", F.col("r.low").cast("int").alias("low"), F.col("r.high").cast("int").alias("high"))
+                  .where(f"length(before) >= low and length(after) >= {length} - high")
+                  .select(F.expr(f"xxhash64(part, low, substring(before, 1, low), substring(after, 1, {length} - high))").alias("part"),
+                          "gram", "around", F.lit(1).cast("long").alias("often"), F.expr("substring(before, 1, high)").alias("before"),
+                          F.expr(f"substring(after, 1, {length} - low)").alias("after"), "low", "high"))
+        named = store(halves.select("part", F.xxhash64("before", "after").alias("reach"), "gram", "around", least, far), "suffix-halves")
+        kinds = store(named.groupBy("part", "reach").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("around")), "suffix-kinds")
+        repeated = repeated.union(named.join(kinds.where("n > 1").select("part", "reach"), ["part", "reach"]).select("gram", "around", "least", "most"))
+        sizes = kinds.groupBy("part").agg(F.count(F.lit(1)).alias("classes")).where("classes > 1")
+        parts = store(halves.join(kinds.join(sizes, "part").select("part", "around", "classes"), ["part", "around"]), "suffix-parts")
+        groups = groups.union(parts.where(F.col("classes") <= most).select(columns))
+        large = parts.where(F.col("classes") > most)
+    return groups, repeated
+
+
 def _with_tag(docs: DataFrame) -> DataFrame:
     """doc_id and tag tell documents apart; rows equal in both have the same text and the same result."""
     return id_and_text(docs).withColumn("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63)))).withColumn("tag", F.xxhash64("text"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, group: int = GROUP) -> DataFrame:
     """(doc_id, tag, spans): per document with repeated passages, overlapping [start, end) byte spans."""
     room = length - gram
 
@@ -162,18 +198,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
             rows = []
             for text, places in zip(batch["text"].cast(pa.binary()).to_pylist(), batch["places"].to_pylist()):
                 for p in places:
-                    rows.append((p["gram"], p["around"], p["often"], text[max(0, p["at"] - room):p["at"]][::-1], text[p["at"]:p["at"] + length]))
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+                    rows.append((p["gram"], p["around"], p["often"], p["classes"], text[max(0, p["at"] - room):p["at"]][::-1], text[p["at"]:p["at"] + length]))
+            types = [pa.int64()] * 4 + [pa.binary()] * 2
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(types)],
-                                             ["gram", "around", "often", "before", "after"])
+                                             ["gram", "around", "often", "classes", "before", "after"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (r for b in batches for r in zip(*(b[c].to_pylist() for c in ("gram", "around", "often", "before", "after"))))
+        rows = (r for b in batches for r in zip(*(b[c].to_pylist() for c in ("part", "gram", "around", "often", "before", "after"))))
         found: list[tuple] = []
-        for gram_hash, group in groupby(rows, key=lambda r: r[0]):
-            _, around, often, before, after = zip(*group)
+        for _, alike in groupby(rows, key=lambda r: r[0]):
+            _, grams, around, often, before, after = zip(*alike)
             least, most = repeated_windows(before, after, np.array(often), length)
-            found += [(gram_hash, a, x, y) for a, x, y in zip(around, least.tolist(), most.tolist()) if x <= y]
+            found += [(g, a, x, y) for g, a, x, y in zip(grams, around, least.tolist(), most.tolist()) if x <= y]
             if len(found) > 10_000:
                 yield ranges(found)
                 found = []
@@ -190,17 +226,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
 
     alone = classes.where("classes = 1").select("gram", "around", (length - F.col("back")).alias("least"), F.col("front").alias("most")).where("least <= most")
     places = (classes.where("classes > 1").groupBy("doc_id", "tag")
-              .agg(F.collect_list(F.struct("gram", "around", "often", "at")).alias("places")))
+              .agg(F.collect_list(F.struct("gram", "around", "often", "classes", "at")).alias("places")))
     suffixes = store(tagged.join(places, ["doc_id", "tag"]).select("text", "places")
-                     .mapInArrow(cut, "gram long, around long, often long, before binary, after binary"), "suffixes")
-    compared = (suffixes.repartitionByRange(F.substring("after", 1, gram)).sortWithinPartitions("gram")
+                     .mapInArrow(cut, "gram long, around long, often long, classes long, before binary, after binary"), "suffixes")
+    groups, repeated = divide(suffixes, length, gram, group)
+    compared = (groups.repartitionByRange(F.substring("after", 1, gram), "part").sortWithinPartitions("part")
                 .mapInArrow(compare, "gram long, around long, least long, most long"))
-    return (found.join(alone.union(compared), ["gram", "around"])
+    return (found.join(alone.union(compared).union(repeated), ["gram", "around"])
             .groupBy("doc_id", "tag")
             .agg(F.collect_set(F.struct((F.col("at") - F.col("most")).alias("start"), (F.col("at") - F.col("least") + length).alias("end"))).alias("spans")))
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, group: int = GROUP) -> DataFrame:
     """Per input row: doc_id, n_bytes, removed (maximal byte spans) and kept (the remaining bytes)."""
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,6 +256,6 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
             spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sizes, pa.int64()), pa.array(removed, spans), pa.array(kept, pa.binary())],
                                              ["doc_id", "n_bytes", "removed", "kept"])
-    joined = _with_tag(docs).join(repeated_spans(docs, length, gram), ["doc_id", "tag"], "left").select("doc_id", "text", "spans")
+    joined = _with_tag(docs).join(repeated_spans(docs, length, gram, group), ["doc_id", "tag"], "left").select("doc_id", "text", "spans")
     return (joined.mapInArrow(remove, "doc_id long, n_bytes long, removed array<struct<start:long,end:long>>, kept binary")
             .withColumn("doc_id", F.when(F.col("doc_id") > -(1 << 63), F.col("doc_id"))))

@@ -8,7 +8,7 @@ import pytest
 
 from casetrail.llm.exact_copies import drop_exact_copies, exact_copies
 from casetrail.llm.near_copies import drop_near_copies, near_copies, shingles
-from casetrail.llm.repeated_passages import multikey_quicksort, remove_repeats
+from casetrail.llm.repeated_passages import divide, multikey_quicksort, remove_repeats
 from casetrail.operators.components import connected_components
 
 SCHEMA = "doc_id long, text string, N_chars string, row string"
@@ -116,6 +116,24 @@ def test_repeated_passages_match_brute_force(spark):
     assert all(got[i].n_bytes == len(t) for i, t in enumerate(raw))
 
 
+def test_a_passage_in_many_surroundings_is_compared_in_parts(spark):
+    rng = random.Random(8)
+    new = lambda n: "".join(rng.choice("ab") for _ in range(n))
+    passage, ends = new(33), [new(30) for _ in range(6)]
+    texts = []
+    for _ in range(400):  # most texts differ next to the passage, some agree with others on either side
+        left, right = rng.choice(ends)[rng.randrange(30):], rng.choice(ends)[:rng.randrange(30)]
+        texts.append(new(rng.randrange(25)) + left + passage[rng.randrange(4):33 - rng.randrange(4)] + right + new(rng.randrange(25)))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: bytes(r.kept) for r in remove_repeats(docs, 40, 20, group=5).collect()}
+    assert [got[i] for i in range(len(texts))] == _brute_force([t.encode() for t in texts], 40)
+
+    rows = [(1, i, 1, 300, new(20).encode(), b"x" * 20 + new(20).encode()) for i in range(300)]
+    suffixes = spark.createDataFrame(rows, "gram long, around long, often long, classes long, before binary, after binary")
+    groups, _ = divide(suffixes, 40, 20, 5)
+    assert 1 < max(r["count"] for r in groups.groupBy("part").count().collect()) <= 5
+
+
 def test_multikey_quicksort():
     rng = random.Random(1)
     strings = [bytes(rng.choice(b"ab\0") for _ in range(rng.randrange(30))) for _ in range(500)]
