@@ -39,18 +39,21 @@ def pieces(docs: DataFrame, tokenizer: str, end_id: int, tokens: int, with_ids:
         code = encoder(tokenizer)
         end = np.array([end_id], code.dtype).tobytes()
         for batch in batches:
-            rows, ids = [], []
+            rows, ids, ends = [], [], []
             for doc_id, raw in zip(batch["doc_id"].to_pylist(), code.encode(batch["text"].to_pylist())):
                 whole = np.frombuffer(raw + end, code.dtype).astype("<u4")
                 edges = [0, *range(len(whole) % tokens or tokens, len(whole) + 1, tokens)] if len(whole) > tokens else [0, len(whole)]
                 for piece, (a, b) in enumerate(zip(edges, edges[1:])):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(whole[a:b].tobytes())))
-                    if with_ids:
-                        ids.append(whole[a:b])
+                if with_ids:
+                    ids.append(whole)
+                    ends += edges[1:] if not ends else [ends[-1] + e for e in edges[1:]]
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), _TYPES)] if rows else [pa.array([], t) for t in _TYPES]
-            yield pa.RecordBatch.from_arrays(columns + [pa.array(ids, pa.list_(pa.int64()))] * with_ids,
-                                             _NAMES + ["ids"] * with_ids)
-    return id_and_text(docs).mapInArrow(cut, _PIECE + ", ids array<long>" * with_ids)
+            if with_ids:
+                flat = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)
+                columns.append(pa.ListArray.from_arrays(pa.array([0, *ends], pa.int32()), pa.array(flat)))
+            yield pa.RecordBatch.from_arrays(columns, _NAMES + ["ids"] * with_ids)
+    return id_and_text(docs).mapInArrow(cut, _PIECE + ", ids array<int>" * with_ids)
 
 
 _TYPES = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
@@ -137,7 +140,28 @@ def packed_documents(docs: DataFrame, tokenizer: str, end_id: int, tokens: int =
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Token ids of each sequence and the lengths of its documents, from pieces packed with their ids."""
-    inside = F.array_sort(F.collect_list(F.struct("offset", "length", "ids")))
+    """Packed sequences, from pieces packed with their ids: sequence_id, ids, lengths and pieces.
+
+    ``lengths`` has the length of each document's part, for the attention mask; ``pieces`` says which
+    part of which document each is.
+    """
+    inside = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "piece", "start", "ids")))
     return (packed.groupBy("sequence_id").agg(inside.alias("p"))
-            .select("sequence_id", F.flatten("p.ids").alias("ids"), F.col("p.length").alias("lengths")))
+            .select("sequence_id", F.flatten("p.ids").alias("ids"), F.col("p.length").alias("lengths"),
+                    F.arrays_zip(*(F.col(f"p.{c}").alias(c) for c in ("doc_id", "piece", "start", "length", "offset"))).alias("pieces")))
+
+
+def sequence_digest(packed: DataFrame) -> DataFrame:
+    """Each piece in packed sequences, with the CRC-32 of its ids there as little-endian 32-bit numbers."""
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids, pieces = batch["ids"], batch["pieces"]
+            inside = dict(zip(("doc_id", "piece", "start", "length", "offset"), pieces.flatten().flatten()))
+            of = np.repeat(np.arange(len(batch)), np.diff(pieces.offsets.to_numpy()))
+            data = memoryview(ids.flatten().to_numpy().astype("<u4").tobytes())
+            begin = 4 * ((ids.offsets.to_numpy() - ids.offsets[0].as_py())[:-1][of] + inside["offset"].to_numpy())
+            end = begin + 4 * inside["length"].to_numpy()
+            sums = [zlib.crc32(data[a:b]) for a, b in zip(begin.tolist(), end.tolist())]
+            yield pa.RecordBatch.from_arrays([inside["doc_id"], inside["piece"], inside["start"], inside["length"], pa.array(sums, pa.int64()),
+                                              batch["sequence_id"].take(pa.array(of)), inside["offset"]], [*_NAMES, "sequence_id", "offset"])
+    return packed.select("sequence_id", "ids", "pieces").mapInArrow(digest, _PIECE + ", sequence_id long, offset long")

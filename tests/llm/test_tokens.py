@@ -9,8 +9,10 @@ from tokenizers import Tokenizer, models
 
 from casetrail.llm.encoding import Encoder, default_tokenizer
 from casetrail.llm.packing import packed_documents, plan, sequences
+from casetrail.llm.queries import packed_sequences
 from casetrail.llm.token_counts import SPACE, TokenCounter, read_pieces
 from casetrail.llm.token_files import read_token_files, write_token_files
+from corpus_pipeline import pack_sequences
 
 # made up: white space of all kinds, control characters, combining marks, a special token's string
 TEXTS = ["", " ", "  a  b \n c\n\n d ", "a\tb 100 0 00 x0", "É é́ ß x \x1c y", "x " * 5, "<|endoftext|> hi", "don't 12,5 ab.c",
@@ -71,6 +73,27 @@ def test_packing_is_gapless_and_whole(spark):
     assert {r.sequence_id: len(r.ids) for r in sequences(packed).collect()} == {k: sum(n for _, n in v) for k, v in bins.items()}
 
 
+def test_packed_sequences_hold_every_text(spark, tmp_path):
+    rows = [(i, "ab cd " * (i * 13 % 90)) for i in range(60)] + [(500, None), (501, "x y " * 900), (None, "no id"), (777, "ab"), (777, "ab")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    packed = pack_sequences(spark, docs, "").collect()
+    found = {}
+    for r in packed:
+        assert len(r.ids) == sum(r.lengths) <= 1024
+        for p in r.pieces:
+            found.setdefault(p.doc_id, []).append((p.start, r.ids[p.offset:p.offset + p.length]))
+    code = Tokenizer.from_file(default_tokenizer("byte_bpe_50k.json"))
+    expected = {}
+    for doc_id, text in rows:
+        expected.setdefault(doc_id, []).extend([*code.encode(text or "", add_special_tokens=False).ids, 2])
+    assert {k: sum((ids for _, ids in sorted(v)), []) for k, v in found.items()} == expected
+
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    digest = packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted((str(r.doc_id), r.start, r.ids_crc32) for r in digest) == sorted(
+        (str(k), start, zlib.crc32(np.array(ids, "<u4").tobytes())) for k, v in found.items() for start, ids in v)
+
+
 @pytest.mark.parametrize("by", ["norm", "dot"])
 def test_plan_keeps_every_capacity(by):
     counts, capacity = {60: 7, 50: 9, 30: 20, 9: 100, 1: 50}, (100, 4, 5000)
