@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casetrail.llm.decontamination import benchmark_hits
 from casetrail.llm.encoding import default_tokenizer
 from casetrail.llm.exact_copies import exact_copies
+from casetrail.llm.lexical_search import ranked_search
 from casetrail.llm.near_copies import near_copies
 from casetrail.llm.packing import packed_documents, sequence_digest, sequences
 from casetrail.llm.personal_data import KINDS, personal_data
@@ -16,6 +17,7 @@ from casetrail.llm.tables import read_table
 from casetrail.llm.token_counts import token_counts
 from casetrail.llm.token_files import read_token_files, write_token_files
 from casetrail.llm.toxicity import toxicity
+from casetrail.llm.web_archive import read_archives, write_archives
 from casetrail.session import new_work_dir
 
 
@@ -76,3 +78,15 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     counts = [F.expr(f"cast(size(filter(spans, s -> s.by_pattern and s.kind = '{k}')) as long)").alias(f"n_{k}") for k in KINDS]
     return (personal_data(read_table(spark, tables_dir, "documents"))
             .select("doc_id", *counts, F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")))
+
+
+def best_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, for a look at what a corpus knows of it."""
+    return ranked_search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, each distinct payload once, and list what the archives hold."""
+    out = new_work_dir(spark, "web-archive")
+    write_archives(read_table(spark, tables_dir, "pages"), out)
+    return read_archives(spark, out)

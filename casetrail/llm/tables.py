@@ -7,6 +7,7 @@ import tempfile
 from pathlib import Path
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +31,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """(doc_id bigint, text string), NULL text as empty; other columns are left in the scan.
+def open_folder(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path or URI, and the path in it."""
+    return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
+
+
+def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
+    """(doc_id bigint, text string), NULL text as empty, and ``more`` columns; others are left in the scan.
 
     Whole texts go to Python in Arrow batches, so the session's batch size is lowered to
     BATCH_ROWS rows: a batch of very long texts must fit in a worker's memory.
@@ -40,7 +46,7 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     conf = docs.sparkSession.conf
     if int(conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) > BATCH_ROWS:
         conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
 def store(df: DataFrame, name: str) -> DataFrame:
