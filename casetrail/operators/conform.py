@@ -67,14 +67,27 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), frames)
 
 
+# a key whose value may be or hold a number; and, from the end of the last match, texts and other
+# characters up to a whole number
+_HOLDS_NUMBER = r'"\s*:\s*[\[{\-0-9]'
+_NEXT_NUMBER = (r'\G((?:[^"\-0-9]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+\-]?[0-9]++)?+)(?=\s*[,\]}])')
+_MARK = "\ufdd0"  # no character, so no text has it
+
+
 def json_object(text: Column) -> Column:
     """The keys and values of a text that is one JSON object and nothing else, otherwise NULL.
 
     The parser stops at the end of the first value. Read as the first of two array elements, a
-    text with anything after its object is malformed or gives another number of elements.
+    text with anything after its object is malformed or gives another number of elements. It
+    would also write numbers anew (1.50 as 1.5), so they go through it as marked texts.
     """
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<map<string,string>>")
-    return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+    def parse(t: Column) -> Column:
+        pair = F.from_json(F.concat(F.lit("["), t, F.lit(",null]")), "array<map<string,string>>")
+        return F.when(F.size(pair) == 2, F.get(pair, F.lit(0)))
+    marked = parse(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"'))
+    as_sent = F.transform_values(marked, lambda _, v: F.regexp_replace(v, f'"?{_MARK}"?', ""))
+    return F.when(text.rlike(_HOLDS_NUMBER), as_sent).otherwise(parse(text))
 
 
 def records_to_table(df: DataFrame, column: str, keys: list[str], keep: list[str] | None = None,

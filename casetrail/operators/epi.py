@@ -341,3 +341,70 @@ def reporting_completeness(cases: DataFrame, within: tuple[int, ...] = (7, 14, 2
     return (weekly.withColumn("_latest", latest)
             .select("semana", "casos", *[F.when(F.col("_latest") >= F.date_add("semana", 6 + d), F.col(f"_{d}") / F.col("casos"))
                                          .alias(f"completo_{d}") for d in within]))
+
+
+def outcome_risk(cases: DataFrame) -> DataFrame:
+    """Per age band, the probability of having died, and of having recovered, by each day after notification.
+
+    The two outcomes compete: nobody can recover after dying. Open cases count as at risk until the
+    last date known of any case, so recent ones don't make either outcome look rare. The running
+    sums are over one row per band and day.
+    """
+    died_first = F.col("fecha_muerte").isNotNull() & (F.col("fecha_recuperacion").isNull() | (F.col("fecha_muerte") <= F.col("fecha_recuperacion")))
+    end = F.least("fecha_muerte", "fecha_recuperacion")
+    dated = (banded(cases).where(F.col("banda").isNotNull() & F.col("fecha_notificacion").isNotNull())
+             .select("banda", "fecha_notificacion", end.alias("fin"), died_first.alias("murio"),
+                     F.greatest("fecha_notificacion", "fecha_muerte", "fecha_recuperacion").alias("visto")))
+    last = dated.agg(F.max("visto").alias("_ultimo"))  # one row
+    daily = (dated.crossJoin(F.broadcast(last))
+             .withColumn("dia", F.datediff(F.coalesce("fin", "_ultimo"), "fecha_notificacion")).where("dia >= 0")
+             .groupBy("banda", "dia").agg(F.count(F.lit(1)).alias("n"), F.count_if("murio").alias("muertes"),
+                                          F.count_if(F.col("fin").isNotNull() & ~F.col("murio")).alias("recuperados")))
+    later = Window.partitionBy("banda").orderBy(F.desc("dia"))
+    by_day = Window.partitionBy("banda").orderBy("dia")
+    ended = F.col("muertes") + F.col("recuperados")
+    # the share still open before each day is a product, summed up as logarithms; only after the last
+    # case could a factor be 0
+    open_after = F.sum(F.log1p(-ended / F.col("en_riesgo"))).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    risk = lambda outcome: F.sum(F.col("_abiertos") * F.col(outcome) / F.col("en_riesgo")).over(by_day)
+    return (daily.withColumn("en_riesgo", F.sum("n").over(later)).where(ended > 0)
+            .withColumn("_abiertos", F.exp(F.coalesce(open_after, F.lit(0.0))))
+            .select("banda", "dia", "en_riesgo", "muertes", "recuperados",
+                    risk("muertes").alias("riesgo_muerte"), risk("recuperados").alias("riesgo_recuperacion")))
+
+
+def outbreak_episodes(cases: DataFrame, gap_days: int = 28) -> DataFrame:
+    """Outbreaks per municipality: days with cases that are at most ``gap_days`` apart.
+
+    The default is two incubation periods without a case, after which an outbreak counts as over.
+    """
+    daily = (cases.where(F.col("codigo_municipio").isNotNull() & F.col("fecha_notificacion").isNotNull())
+             .groupBy("codigo_municipio", F.col("fecha_notificacion").alias("fecha")).agg(F.count(F.lit(1)).alias("n")))
+    by_day = Window.partitionBy("codigo_municipio").orderBy("fecha")
+    new = F.coalesce(F.datediff("fecha", F.lag("fecha").over(by_day)) > gap_days, F.lit(True))
+    last = daily.agg(F.max("fecha").alias("_ultimo"))  # one row
+    peak = F.max(F.struct("n", (-F.unix_date("fecha")).alias("antes"), "fecha"))  # the earliest of equal days
+    return (daily.withColumn("_nuevo", new.cast("int")).withColumn("brote", F.sum("_nuevo").over(by_day))
+            .groupBy("codigo_municipio", "brote")
+            .agg(F.min("fecha").alias("inicio"), F.max("fecha").alias("fin"), F.sum("n").alias("casos"), peak.alias("pico"))
+            .crossJoin(F.broadcast(last))
+            .select("codigo_municipio", "inicio", "fin", "casos", F.col("pico.fecha").alias("dia_pico"),
+                    F.col("pico.n").alias("casos_pico"), (F.datediff("_ultimo", "fin") > gap_days).alias("terminado")))
+
+
+def age_standardized_incidence(cases: DataFrame, population: DataFrame) -> DataFrame:
+    """Incidence per 100,000 women and men of each department: crude, and as if all had the national ages.
+
+    ``population`` has a row per department, age band and sex; repeated ones count once.
+    """
+    people = (population.select(F.col("codigo_divipola_departamento").alias(DEPT), F.col("edad_desde").cast("int").alias("banda"), "sexo", "poblacion")
+              .dropDuplicates([DEPT, "banda", "sexo"]))
+    national = people.groupBy("banda").agg(F.sum("poblacion").alias("_nacional"))
+    counted = banded(cases).groupBy(DEPT, "banda", "sexo").agg(F.count(F.lit(1)).alias("n"))
+    rows = (people.join(counted, [DEPT, "banda", "sexo"], "left").join(national, "banda")
+            .withColumn("n", F.coalesce("n", F.lit(0))))
+    lived_in = lambda c: F.sum(F.when(F.col("poblacion") > 0, c))
+    return rows.groupBy(DEPT, "sexo").agg(
+        F.coalesce(lived_in(F.col("n")), F.lit(0)).alias("casos"),
+        (100000.0 * lived_in(F.col("n")) / lived_in(F.col("poblacion"))).alias("cruda"),
+        (100000.0 * lived_in(F.col("_nacional") * F.col("n") / F.expr("nullif(poblacion, 0)")) / lived_in(F.col("_nacional"))).alias("estandarizada"))

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from casetrail.functions import age_band
-from casetrail.operators.epi import dense_daily_cases, iso_monday
+from casetrail.operators.epi import daily_cases, iso_monday
+from casetrail.operators.ranks import equal_groups, ranked
 from casetrail.session import shared_dir
 
 DEPT = "codigo_departamento"
@@ -63,11 +64,22 @@ def fit_death_risk(cases: DataFrame) -> PipelineModel:
     return risk_pipeline().fit(rows.where(~held_out(rows)).checkpoint())
 
 
-def score_death_risk(model: PipelineModel, cases: DataFrame) -> DataFrame:
-    """p_muerte for the held-out cases."""
+def score_death_risk(model: PipelineModel, cases: DataFrame, *more: str) -> DataFrame:
+    """p_muerte for the held-out cases; ``more`` names further columns, such as the label."""
     rows = risk_features(cases)
     scored = model.transform(rows.where(held_out(rows)))
-    return scored.select("id_de_caso", vector_to_array("probability")[1].alias("p_muerte"))
+    return scored.select("id_de_caso", vector_to_array("probability")[1].alias("p_muerte"), *more)
+
+
+def calibration(scored: DataFrame, groups: int = 10) -> DataFrame:
+    """Observed and predicted death rates of equal groups of cases (p_muerte, label) by rising risk."""
+    total = scored.agg(F.count(F.lit(1)).alias("_total"))  # one row
+    decile = equal_groups(F.col("posicion"), F.col("_total"), groups)
+    deaths = F.sum("label").cast("long")
+    return (ranked(scored.select("p_muerte", "label"), "p_muerte").crossJoin(F.broadcast(total))
+            .groupBy(decile.alias("decil"))
+            .agg(F.count(F.lit(1)).alias("casos"), deaths.alias("muertes"), F.avg("p_muerte").alias("tasa_prevista"),
+                 F.avg("label").alias("tasa_observada")))
 
 
 # --- curve shapes ------------------------------------------------------------------------------
@@ -111,31 +123,53 @@ def cluster_curves(cases: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
 
 # --- forecasting ---------------------------------------------------------------------------------
 
-def forecast_daily(cases: DataFrame, horizon: int = 14, level_days: int = 14, until: str | None = None) -> DataFrame:
-    """Per department, daily forecasts for the ``horizon`` days after the last day of all (or ``until``).
+def forecast_from(daily: DataFrame, origins: DataFrame, horizon: int = 14, level_days: int = 14) -> DataFrame:
+    """For each day ``corte`` of ``origins``, forecasts of the ``horizon`` days after it from what came up to it.
 
-    The forecast is the recent level (mean of the last ``level_days`` days) times a day-of-week
-    factor (the weekday's share of the cases in all whole weeks up to the last day). Days
-    without cases count as 0, also after a department's own last case.
+    ``daily`` has the cases of a department and day (fecha); days without a row had none. The
+    forecast is the recent level (mean of the last ``level_days`` days) times a day-of-week factor
+    (the weekday's share of the cases in all whole weeks up to the last day).
     """
-    daily = dense_daily_cases(cases)
-    if until:
-        daily = daily.where(F.col("fecha") <= F.to_date(F.lit(until)))
-    span = daily.agg(F.max("fecha").alias("_last"), (F.datediff(F.max("fecha"), F.min("fecha")) + 1).alias("_span"))
-    aged = daily.crossJoin(F.broadcast(span)).withColumn("_ago", F.datediff("_last", "fecha"))  # one row
+    known = daily.crossJoin(F.broadcast(origins)).where(F.col("fecha") <= F.col("corte"))  # departments x days x cut-offs
+    span = known.groupBy("corte").agg((F.datediff("corte", F.min("fecha")) + 1).alias("_span"))
+    aged = known.join(F.broadcast(span), "corte").withColumn("_ago", F.datediff("corte", "fecha"))
     casos_if = lambda wanted: F.sum(F.when(wanted, F.col("casos")).otherwise(0))
     in_weeks = F.col("_ago") < F.col("_span") - F.col("_span") % 7
     weekday = F.pmod(-F.col("_ago"), F.lit(7))  # that of the last day is 0
-    history = aged.groupBy(DEPT, "_last").agg(
+    history = aged.groupBy("corte", DEPT).agg(
         (casos_if(F.col("_ago") < level_days) / F.lit(float(level_days))).alias("_level"),
+        (casos_if(F.col("_ago") < 7) / F.lit(7.0)).alias("referencia"),
         casos_if(in_weeks).alias("_total"),
         F.array(*[casos_if(in_weeks & (weekday == i)) for i in range(7)]).alias("_by_weekday"))
     steps = history.withColumn("horizonte", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     factor = F.when(F.col("_total") > 0, 7 * F.get("_by_weekday", F.col("horizonte") % 7) / F.col("_total")).otherwise(1.0)
-    return steps.select(DEPT, F.date_add("_last", F.col("horizonte")).alias("fecha"), "horizonte",
+    return steps.select("corte", DEPT, F.date_add("corte", F.col("horizonte")).alias("fecha"), "horizonte", "referencia",
                         (F.col("_level") * factor).alias("prevision"))
 
 
+def forecast_daily(cases: DataFrame, horizon: int = 14, level_days: int = 14, until: str | None = None) -> DataFrame:
+    """Per department, daily forecasts for the ``horizon`` days after the last day of all (or up to ``until``)."""
+    daily = daily_cases(cases).withColumnRenamed("fecha_notificacion", "fecha")
+    if until:
+        daily = daily.where(F.col("fecha") <= F.to_date(F.lit(until)))
+    last = daily.agg(F.max("fecha").alias("corte"))
+    return forecast_from(daily, last, horizon, level_days).select(DEPT, "fecha", "horizonte", "prevision")
+
+
+def backtest_forecast(cases: DataFrame, horizon: int = 14, every: int = 28, history: int = 56) -> DataFrame:
+    """What the forecast would have said at past days, beside the true counts and last week's average.
+
+    Cut-offs go back from ``horizon`` days before the last day in steps of ``every`` days, while at
+    least ``history`` days came before them. All are forecast in one plan.
+    """
+    daily = daily_cases(cases).withColumnRenamed("fecha_notificacion", "fecha")
+    ends = daily.agg(F.date_add(F.min("fecha"), history).alias("a"), F.date_sub(F.max("fecha"), horizon).alias("b")).where("a <= b")
+    origins = ends.select(F.explode(F.expr(f"sequence(b, a, INTERVAL '-{every}' DAY)")).alias("corte"))
+    forecasts = forecast_from(daily, origins, horizon)
+    return (forecasts.join(daily, [DEPT, "fecha"], "left")
+            .select("corte", DEPT, "fecha", F.coalesce("casos", F.lit(0)).alias("casos"), "referencia", F.col("prevision").alias("pronostico")))
+
+
 def nowcast(cases: DataFrame, as_of: str | None = None, recent_days: int = 28, max_delay: int = 60,
             history_days: int = 180) -> DataFrame:
     """Eventual case counts of recent notification days from the reporting-delay distribution.

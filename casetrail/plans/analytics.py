@@ -243,3 +243,18 @@ def hospital_occupancy_by_day(spark: SparkSession, tables_dir: str) -> DataFrame
 def reporting_completeness_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How complete a week's count was 7, 14 and 28 days after it ended."""
     return epi.reporting_completeness(standardized(spark, tables_dir))
+
+
+def outcome_risk_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely a case has died or recovered by each day after its notification, by age."""
+    return epi.outcome_risk(standardized(spark, tables_dir))
+
+
+def outbreak_episodes_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Separate outbreaks of each municipality, with their size, their peak and whether they are over."""
+    return epi.outbreak_episodes(standardized(spark, tables_dir))
+
+
+def age_standardized_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidence of women and men per department, comparable between young and old populations."""
+    return epi.age_standardized_incidence(standardized(spark, tables_dir), load_table(spark, tables_dir, "poblacion_edad_sexo"))

@@ -1,13 +1,12 @@
 """Extracting the sources into the raw zone.
 
-The API extract fetches ordered pages in parallel up to a record limit. Records that are not
+The API extract fetches ordered pages in parallel up to a record limit, or to the register's end. Records that are not
 JSON objects are quarantined and do not count toward the limit; when they leave the first
 pages short of the limit, further pages are fetched for the remainder. The limit is applied
 by ranking valid records page by page (a running count over one row per page), so no step
 orders the whole extract in one task.
 
-The database extract reads the table in parallel id ranges; the first and last ranges are
-open-ended, so ids outside the planned bounds are still read.
+The database extract reads the table in parallel id ranges.
 """
 
 from __future__ import annotations
@@ -28,33 +27,48 @@ from casetrail.spec import API_COLUMNS
 DEFAULT_LIMIT = 10_000
 
 
-def fetch_register(spark: SparkSession, staging: str, limit: int, page_size: int, **source_options) -> DataFrame:
-    """Fetched pages holding at least ``limit`` valid records, or every record if fewer exist.
+class IncompleteRegister(RuntimeError):
+    """The register was not read from its first to its last record."""
+
+
+def fetch_register(spark: SparkSession, staging: str, limit: int | None, page_size: int, pages_at_once: int | None = None,
+                   **source_options) -> DataFrame:
+    """Fetched pages holding at least ``limit`` valid records, or every record (always so without a limit).
 
     Each round of pages is stored under ``staging`` as soon as it is fetched, so later steps
-    (and retried tasks) read the stored pages instead of calling the API again.
+    (and retried tasks) read the stored pages instead of calling the API again. The records must
+    follow each other without a gap, and after the last one the register must have none: one that
+    sends smaller pages than asked for is not taken for one that has ended.
     """
+    pages_at_once = pages_at_once or 2 * spark.sparkContext.defaultParallelism
     next_page, valid, exhausted, round_no = 0, 0, False, 0
-    while valid < limit and not exhausted:
-        pages = max(1, math.ceil((limit - valid) / page_size))
+    while not exhausted and (limit is None or valid < limit):
+        pages = pages_at_once if limit is None else max(1, math.ceil((limit - valid) / page_size))
         batch = api_source.read_pages(spark, next_page, pages, page_size, **source_options)
         batch.withColumn("_ok", json_object(F.col("record")).isNotNull()).write.mode("overwrite").parquet(
             f"{staging}/round={round_no}")
         stats = spark.read.parquet(f"{staging}/round={round_no}").agg(
-            F.count("*").alias("n"), F.count_if("_ok").alias("v")).first()
+            F.count("*").alias("n"), F.count_if("_ok").alias("v"), F.max("position").alias("last")).first()
+        end = next_page * page_size + stats["n"]
+        if stats["n"] and stats["last"] != end - 1:
+            raise IncompleteRegister(f"the register sends fewer than {page_size} records a page; ask for smaller pages")
         next_page += pages
         valid += int(stats["v"])
         exhausted = int(stats["n"]) < pages * page_size
         round_no += 1
+    if exhausted and not api_source.read_pages(spark, end, 1, 1, **source_options).isEmpty():
+        raise IncompleteRegister(f"the register goes on after record {end}, where a page ended early; ask for smaller pages")
     return spark.read.parquet(*[f"{staging}/round={i}" for i in range(round_no)])
 
 
-def take_first_valid(fetched: DataFrame, limit: int) -> tuple[DataFrame, DataFrame]:
+def take_first_valid(fetched: DataFrame, limit: int | None) -> tuple[DataFrame, DataFrame]:
     """(taken, quarantined): the first ``limit`` valid records by position, and the invalid ones before the cut.
 
     Nothing is cut while the limit isn't reached, so invalid records at the end count too.
     """
     valid = fetched.where("_ok")
+    if limit is None:
+        return valid.drop("_ok"), fetched.where(~F.col("_ok")).drop("_ok")
     per_page = valid.groupBy("page").agg(F.count("*").alias("_n"))
     before = per_page.withColumn(
         "_before", F.coalesce(F.sum("_n").over(Window.orderBy("page").rowsBetween(Window.unboundedPreceding, -1)),
@@ -73,9 +87,9 @@ def flatten_api_records(records: DataFrame) -> DataFrame:
     return records_to_table(records, "record", API_COLUMNS, keep=["batch_id", "offset_no"])
 
 
-def land_api_extract(spark: SparkSession, raw_dir: str, limit: int = DEFAULT_LIMIT, page_size: int = 1000,
+def land_api_extract(spark: SparkSession, raw_dir: str, limit: int | None = DEFAULT_LIMIT, page_size: int = 1000,
                      **source_options) -> DataFrame:
-    """Fetch up to ``limit`` valid records and land them: JSON Lines, CSV with API names, quarantine."""
+    """Fetch up to ``limit`` valid records (None: all) and land them: JSON Lines, CSV with API names, quarantine."""
     fetched = fetch_register(spark, f"{raw_dir}/_pages", limit, page_size, **source_options)
     taken, quarantined = take_first_valid(fetched, limit)
     taken.select("batch_id", "offset_no", "position", "record").write.mode("overwrite").parquet(f"{raw_dir}/_fetched")
@@ -99,38 +113,21 @@ def land_api_records(spark: SparkSession, tables_dir: str, limit: int = DEFAULT_
 # --- database table -------------------------------------------------------------------------------
 
 def read_id_ranges(table: DataFrame, column: str, num_ranges: int) -> DataFrame:
-    """The table as ``num_ranges`` id-range reads, with open first and last ranges (JDBC-style).
-
-    Bounds come from one min/max aggregate; each range becomes its own filtered scan, which a
-    JDBC or Parquet source pushes down.
-    """
-    bounds = table.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    if bounds["lo"] is None:
-        return table
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
-    step = max(1, math.ceil((hi - lo + 1) / num_ranges))
-    cuts = [lo + i * step for i in range(1, num_ranges)]
-    c = F.col(column)
-    parts = []
-    for i in range(num_ranges):
-        cond = c.isNotNull()
-        if i > 0:
-            cond = cond & (c >= cuts[i - 1])
-        if i < num_ranges - 1:
-            cond = cond & (c < cuts[i])
-        parts.append(table.where(cond))
-    parts.append(table.where(c.isNull()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """The table in ``num_ranges`` ranges of ids, each a partition; rows without an id are in the first."""
+    return table.repartitionByRange(num_ranges, column)
 
 
 def read_jdbc_table(spark: SparkSession, url: str, table: str, column: str, num_ranges: int,
-                    lower: int, upper: int, properties: dict[str, str]) -> DataFrame:
-    """A database table read in ``num_ranges`` parallel id ranges; credentials come in ``properties``."""
-    return spark.read.jdbc(url, table, column=column, lowerBound=lower, upperBound=upper,
-                           numPartitions=num_ranges, properties=properties)
+                    properties: dict[str, str] | None = None) -> DataFrame:
+    """A database table read in ``num_ranges`` parallel ranges of ``column``; credentials come in ``properties``.
+
+    The ranges lie between the smallest and largest value now in the table. The first and the last
+    are open, so rows added meanwhile and rows without an id are read too.
+    """
+    bounds = spark.read.jdbc(url, f"(SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}) bounds", properties=properties or {}).first()
+    lo, hi = (int(bounds[0]), int(bounds[1])) if bounds[0] is not None else (0, 0)
+    return spark.read.jdbc(url, table, column=column, lowerBound=lo, upperBound=hi + 1, numPartitions=num_ranges,
+                           properties=properties or {})
 
 
 def land_db_table(spark: SparkSession, tables_dir: str, num_ranges: int = 8, raw_dir: str | None = None) -> DataFrame:

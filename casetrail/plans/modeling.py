@@ -38,3 +38,14 @@ def forecast_daily_cases(spark: SparkSession, tables_dir: str, horizon: int = 14
 def nowcast_recent_cases(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Eventual counts of the last 28 notification days as known at ``as_of`` (default: latest publication)."""
     return models.nowcast(standardized(spark, tables_dir), as_of)
+
+
+def death_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether cases with a higher death-risk score do die as often as it says, in ten groups of held-out cases."""
+    cases = standardized(spark, tables_dir)
+    return models.calibration(models.score_death_risk(models.fit_death_risk(cases), cases, "label"))
+
+
+def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the fourteen-day forecast would have been off every four weeks of the past."""
+    return models.backtest_forecast(standardized(spark, tables_dir))

@@ -31,13 +31,26 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
+def _replace(spark: SparkSession, name: str, rows: DataFrame, folder: str) -> None:
+    """Store ``rows`` in a new folder and only then let the table point to it."""
+    rows.write.parquet(folder)
+    stored = spark.read.parquet(folder)
+    if spark.catalog.tableExists(name):
+        if spark.table(name).schema == stored.schema:
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{folder}'")
+            return
+        spark.sql(f"DROP TABLE {name}")  # other columns: the catalog has no single step for that
+    spark.catalog.createTable(name, path=folder, source="parquet", schema=stored.schema)
+
+
 def publish_tables(spark: SparkSession, database: str, paths_by_table: dict[str, str],
                    mode: str = "overwrite", location: str | None = None,
                    raise_on_failure: bool = True) -> DataFrame:
     """Load each folder's Parquet files into ``database.table``; try every table before failing.
 
     ``mode`` is ``overwrite`` (default: a second publish leaves the same rows) or ``append``.
-    Each table gets a new folder, so one left over from a stopped run or an earlier session is no obstacle.
+    An overwritten table keeps its rows until the new ones are stored whole in a folder of their
+    own; folders of earlier versions stay until their owner removes them.
     Returns one row per published table with the row count the table holds afterwards.
     """
     if mode not in ("overwrite", "append"):
@@ -52,10 +65,11 @@ def publish_tables(spark: SparkSession, database: str, paths_by_table: dict[str,
             continue
         name = f"`{database}`.`{table}`"
         try:
-            writer = read_parquet(spark, path).write.mode(mode)
+            rows = read_parquet(spark, path)
             if mode == "overwrite" or not spark.catalog.tableExists(name):
-                writer = writer.option("path", f"{base}/{table}-{uuid.uuid4().hex[:12]}")
-            writer.saveAsTable(name)
+                _replace(spark, name, rows, f"{base}/{table}-{uuid.uuid4().hex[:12]}")
+            else:
+                rows.write.mode("append").saveAsTable(name)
             counts.append((table, spark.table(name).count()))
         except Exception as exc:  # every table is attempted; failures are reported together
             log.error("publishing %s failed: %s", table, exc)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+PART_ROWS = 500_000  # a CSV part whose fields may hold line breaks is read by one task
+
 
 def land_json(df: DataFrame, path: str) -> None:
     """JSON Lines, NULL fields written explicitly, replacing the folder."""
@@ -14,12 +16,13 @@ def land_csv(df: DataFrame, path: str) -> None:
     """CSV with a header and values kept byte for byte (no whitespace trimming), replacing the folder."""
     (df.write.mode("overwrite").option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+     .option("maxRecordsPerFile", PART_ROWS).csv(path))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """CSV with a header, replacing the folder; outer white space is trimmed by the writer."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (df.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("maxRecordsPerFile", PART_ROWS).csv(path))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -4,8 +4,8 @@ The register is read in ordered pages: the source plans one input partition per
 (offset, limit) and executors fetch pages in parallel, so no single process pulls the whole
 extract. Two page fetchers exist:
 
-* ``socrata``: an HTTP(S) resource URL paged with ``$limit``, ``$offset`` and ``$order``;
-  the application token is passed by the caller as an option, never stored here.
+* ``socrata``: an HTTP(S) resource URL paged with ``$limit``, ``$offset`` and ``$order``. The
+  caller passes the application token and login as options. Failed pages are fetched again.
 * ``archive``: a Parquet log of earlier fetch runs (``batch_id``, ``offset_no``, ``payload``),
   replayed in (batch_id, offset_no) order. Each page reads only the row groups of its range.
 
@@ -15,10 +15,15 @@ the register order and ``record`` the record's JSON text as sent.
 
 from __future__ import annotations
 
+import base64
 import json
+import re
 import sys
-import urllib.parse
-import urllib.request
+import time
+from http.client import HTTPException
+from urllib.error import HTTPError
+from urllib.parse import urlencode
+from urllib.request import Request, urlopen
 
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -32,17 +37,49 @@ class PagePartition(InputPartition):
         self.page, self.offset, self.limit = page, offset, limit
 
 
-def fetch_socrata(options: dict, offset: int, limit: int) -> list[tuple[int, int, str]]:
-    params = {"$limit": str(limit), "$offset": str(offset), "$order": options.get("order", ":id")}
-    url = f"{options['url']}?{urllib.parse.urlencode(params)}"
+def _get(url: str, options: dict) -> str:
+    """The body of a response; a busy server, a lost connection or a cut body is tried again after a growing wait."""
     headers = {"Accept": "application/json"}
     if options.get("app_token"):
         headers["X-App-Token"] = options["app_token"]
-    req = urllib.request.Request(url, headers=headers)
-    with urllib.request.urlopen(req, timeout=float(options.get("timeout", "60"))) as resp:
-        records = json.loads(resp.read().decode("utf-8"))
-    batch = int(options.get("batch_id", "0"))
-    return [(batch, offset + i, json.dumps(r, ensure_ascii=False)) for i, r in enumerate(records)]
+    if options.get("username"):
+        login = f"{options['username']}:{options.get('password', '')}".encode()
+        headers["Authorization"] = f"Basic {base64.b64encode(login).decode()}"
+    attempts = int(options.get("attempts", "5"))
+    for attempt in range(1, attempts + 1):
+        try:
+            with urlopen(Request(url, headers=headers), timeout=float(options.get("timeout", "60"))) as response:
+                return response.read().decode("utf-8")
+        except (OSError, HTTPException) as exc:
+            refused = isinstance(exc, HTTPError) and exc.code < 500 and exc.code not in (408, 429)
+            if refused or attempt == attempts:
+                raise
+            time.sleep(float(options.get("wait", "1")) * 2 ** (attempt - 1))
+
+
+def split_records(body: str) -> list[str]:
+    """The elements of a JSON array, each with the text it was sent with."""
+    space, decode = re.compile(r"[ \t\r\n]*"), json.JSONDecoder().raw_decode
+    skip = lambda at: space.match(body, at).end()
+    at = skip(0)
+    if body[at:at + 1] != "[":
+        raise ValueError("the register did not send a JSON array")
+    records, at = [], skip(at + 1)
+    while body[at:at + 1] != "]":
+        _, end = decode(body, at)
+        records.append(body[at:end])
+        at = skip(end)
+        if body[at:at + 1] == ",":
+            at = skip(at + 1)
+        elif body[at:at + 1] != "]":
+            raise ValueError("the register sent a damaged JSON array")
+    return records
+
+
+def fetch_socrata(options: dict, offset: int, limit: int) -> list[tuple[int, int, str]]:
+    page = {"$limit": str(limit), "$offset": str(offset), "$order": options.get("order", ":id")}
+    records = split_records(_get(f"{options['url']}?{urlencode(page)}", options))
+    return [(int(options.get("batch_id", "0")), offset + i, r) for i, r in enumerate(records)]
 
 
 def fetch_archive(options: dict, offset: int, limit: int) -> list[tuple[int, int, str]]:

@@ -1,7 +1,7 @@
 """File readers for the raw, trusted and refined zones.
 
 CSV is always read with ``escape='"'`` so that doubled quotes written by common CSV writers
-survive, and optionally ``multiLine`` for fields with line breaks.
+survive. The zones' own parts are of bounded size, so they are read with line breaks in fields.
 """
 
 from __future__ import annotations
@@ -15,8 +15,11 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             multi_line: bool = True, **options) -> DataFrame:
-    """CSV with a header; every column text unless a schema says otherwise; empty field -> NULL."""
+             multi_line: bool = False, **options) -> DataFrame:
+    """CSV with a header; every column text unless a schema says otherwise; empty field -> NULL.
+
+    ``multi_line`` allows line breaks in fields. Then no file can be split among tasks.
+    """
     reader = spark.read.option("header", True).option("escape", '"').option("multiLine", multi_line)
     if schema is not None:
         reader = reader.schema(schema)
