@@ -1,19 +1,21 @@
 """Near duplicates from bottom-k sketches of word shingles.
 
-A document's set holds its distinct 5-word shingles. One hash function orders all shingles, and
-a document's sketch retains its SKETCH smallest. Documents that retain the same values meet in
-inverted lists; the sketch of a pair's union estimates its similarity, and pairs that may reach
-the bound are confirmed on their full sets.
+A document's set holds its distinct 5-word shingles. One hash function orders all shingles, and a
+document's sketch retains the smallest. Documents that retain the same values meet in inverted
+lists. There, the overlap of two sketches, and for long texts the sketch of their union, says
+which pairs may be similar; these are confirmed on their full sets.
 
 For two sets of similarity J, each of the smallest values of their union is in both with chance
 J, so a pair at 0.75 has no common key with a chance below 1e-7 for long texts, 1e-5 for short
 ones. Keys are pairs of adjacent retained values, or single ones for short texts: a line or
 passage that unrelated documents share gives them few common keys.
 
-No list is turned into all its pairs. Equal sets are one class with one representative. Each
-list first links its members to its smallest one. Most lists then lie in one component and are
-done; only members of different components of a list are compared with each other, in blocks
-of BLOCK members, so a long list is spread over many tasks.
+Equal sets are one class with one representative. A group of near copies fills dozens of lists
+with the same members, so lists with the same smallest member are looked through together, each
+text once. Members are compared only with those that no link has joined them to yet, and only links
+that join are given out, at most one for each member. Groups with more than ``PART`` shingles are
+dealt into parts, each with the smallest member as their common point. What then still lies outside
+that member's component is compared with all other parts.
 
 NULL text counts as empty. A text without words is linked with nothing, and so is a row without
 an id. Rows that share an id are one document.
@@ -35,14 +37,13 @@ from casetrail.operators.components import connected_components
 
 WORDS = 5
 SIMILAR = 75  # per cent
-SKETCH = 64
 KEYS = 33  # retained values that make keys
 SHORT = 28  # sets up to this size have keys of single values
 PAIRED = 21  # sets from this size on have keys of adjacent values; linked sets share one of the two kinds
+SKETCH = 64
 UNSURE = 29  # common values in a union sketch of SKETCH that a similar pair has but for a chance of 1e-7
-WIDE = 512  # values that are compared within long lists; smaller sets are compared exactly
-LONG = 40  # members of a long list
-BLOCK = 2000
+LONG = 1000  # shingles from which drawing the union's sketch is cheaper than comparing the sets
+PART = 1 << 20  # shingles compared in one task
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -70,153 +71,149 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             batch["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
             pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets], pa.binary()),
-            pa.array([s[:SKETCH].astype(np.int64) for s in sets], pa.list_(pa.int64()))],
+            pa.array([s[:KEYS].astype(np.int64) for s in sets], pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "set_name", "sketch"])
 
 
-def _wide_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Upper halves of up to WIDE smallest values."""
-    for batch in batches:
-        values = [(shingles(t)[:WIDE] >> np.uint64(32)).astype(np.int32) for t in batch["text"].to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values, pa.list_(pa.int32()))], ["doc_id", "wide"])
-
-
 def sketches(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, set_name, sketch) per row; equal set names mean equal sets, NULL an empty one."""
     return id_and_text(docs).mapInArrow(_sketch, "doc_id long, n_shingles long, set_name binary, sketch array<long>")
 
 
 def _postings(classes: DataFrame) -> DataFrame:
-    """(key, doc_id): the inverted lists."""
+    """(key, doc_id, n_shingles): the inverted lists."""
     keys = (f"concat(if(n_shingles <= {SHORT}, sketch, array()), if(n_shingles >= {PAIRED}, "
-            f"transform(sequence(0, least(size(sketch), {KEYS}) - 2), i -> xxhash64(sketch[i], sketch[i + 1])), array()))")
-    return classes.select("doc_id", F.explode(F.expr(keys)).alias("key"))
-
-
-def _likely(pairs: DataFrame, classes: DataFrame) -> DataFrame:
-    """Pairs (a, b) whose sizes and union sketch allow them to be similar."""
-    side = lambda name: classes.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
-                                       F.col("sketch").alias(f"s_{name}"))
-    union = f"slice(array_sort(array_union(s_a, s_b)), 1, {SKETCH})"
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(f"100 * least(n_a, n_b) >= {SIMILAR} * greatest(n_a, n_b)")
-            .withColumn("both", F.expr(f"size(array_intersect(array_intersect(s_a, s_b), {union}))"))
-            .where(f"both >= {UNSURE} or greatest(n_a, n_b) < {SKETCH} and 100 * both >= {SIMILAR} * size({union})")
-            .select("a", "b"))
-
-
-def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep the pairs that are similar on their full sets."""
-    last, left = None, None
-    for batch in batches:
-        keep = []
-        for a, first, second in zip(batch["a"].to_pylist(), batch["text_a"], batch["text_b"].to_pylist()):
-            if a != last:
-                last, left = a, shingles(first.as_py())
-            right = shingles(second)
-            both = len(np.intersect1d(left, right, assume_unique=True))
-            keep.append(100 * both >= SIMILAR * (len(left) + len(right) - both))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+            f"transform(sequence(0, size(sketch) - 2), i -> xxhash64(sketch[i], sketch[i + 1])), array()))")
+    return classes.select("doc_id", "n_shingles", F.explode(F.expr(keys)).alias("key"))
 
 
-def _in_pairs(rows: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
-    """The rows whose doc_id is in a pair, stored, so that joining both sides doesn't move all rows twice."""
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    return store(rows.join(wanted, "doc_id", "left_semi"), name)
+def _groups(classes: DataFrame) -> DataFrame:
+    """(first, doc_id, n_shingles): members of lists, by the smallest member of their list."""
+    postings = _postings(classes)
+    lists = postings.groupBy("key").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    return postings.join(lists, "key").select("first", "doc_id", "n_shingles").distinct()
 
 
-def _links(pairs: DataFrame, classes: DataFrame, docs: DataFrame) -> DataFrame:
-    pairs = store(pairs, "pairs")
-    likely = store(_likely(pairs, _in_pairs(classes, pairs, "pair-sketches")), "likely-pairs")
-    texts = _in_pairs(docs, likely, "likely-texts")
-    side = lambda name: texts.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
-    return store(likely.join(side("b"), "b").join(side("a"), "a").select("a", "text_a", "b", "text_b")
-                 .mapInArrow(_confirm, "a long, b long"), "links")
+def _union_sketch(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """How many of the SKETCH smallest values of the union of ``one`` and each of ``others`` are in both."""
+    both = np.sort(np.concatenate([np.broadcast_to(one, (len(others), len(one))), others], axis=1), axis=1)
+    again = both[:, 1:] == both[:, :-1]
+    rank = np.arange(1, both.shape[1]) - np.cumsum(again, axis=1)  # of the value, among the distinct ones
+    return (again & (rank < SKETCH)).sum(axis=1)
 
 
-def _compare(ids: np.ndarray, components: np.ndarray, sizes: np.ndarray, rows: np.ndarray, values: np.ndarray,
-             kept: int = WIDE) -> np.ndarray:
-    """Pairs of list members, of different components, whose sketches have enough values in common.
+def joining_links(ids: np.ndarray, components: np.ndarray, asks: np.ndarray, values: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """Links between similar sets that join their components, each found by a member that asks.
 
-    ``rows`` and ``values`` hold the sketches, of up to ``kept`` values: the member and the retained value.
+    ``values`` holds all sets, each sorted, one after another up to its place in ``ends``.
     """
-    _, column, often = np.unique(values, return_inverse=True, return_counts=True)
-    rows, column = rows[often[column] > 1], column[often[column] > 1]
-    _, column = np.unique(column, return_inverse=True)
-    _, which, members = np.unique(components, return_inverse=True, return_counts=True)
-    largest = which == np.argmax(members)  # nothing to compare within it
-    rest = np.flatnonzero(~largest)
-    common = np.zeros((len(rest), len(ids)), np.float32)
-    for low in range(0, int(column.max(initial=-1)) + 1, 4096):
-        here = (column >= low) & (column < low + 4096)
-        held = np.zeros((len(ids), min(4096, int(column.max()) + 1 - low)), np.float32)
-        held[rows[here], column[here] - low] = 1
-        common += held[rest] @ held.T
-    row, b = np.nonzero(common)
-    a = rest[row]
-    larger, smaller = np.maximum(sizes[a], sizes[b]), np.minimum(sizes[a], sizes[b])
-    # of similar sets, the larger one has this share in common, and its sketch about the same
-    share = SIMILAR / (100 + SIMILAR) * (1 + smaller / larger)
-    need = np.where(larger <= kept, larger * share - 1e-3, kept * share - 5.5 * np.sqrt(kept * share * (1 - share)))
-    good = (components[a] != components[b]) & (largest[b] | (a < b)) & (100 * smaller >= SIMILAR * larger) & (common[row, b] >= need)
-    return np.stack([ids[a[good]], ids[b[good]]])
-
-
-def _compare_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of a partition sorted by list and block, give the pairs to look at; a block fits in memory."""
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        key = np.stack([table[c].to_numpy() for c in ("key", "first", "second")])
+    starts = np.append(0, ends[:-1])
+    sizes = ends - starts
+    _, label = np.unique(components, return_inverse=True)
+    distinct, values = np.unique(values, return_inverse=True)
+    place = starts[:, None] + np.arange(SKETCH)
+    retained = np.where(place < ends[:, None], values[np.minimum(place, len(values) - 1)], len(distinct))
+    mark, links = np.zeros(len(distinct) + 1, bool), []
+    for i in np.flatnonzero(asks):
+        other = np.flatnonzero((label != label[i]) & (100 * np.minimum(sizes, sizes[i]) >= SIMILAR * np.maximum(sizes, sizes[i])))
+        if not len(other):
+            continue
+        mark[retained[i, :sizes[i]]] = True
+        overlap = mark[retained[other]].sum(axis=1)
+        mark[retained[i]] = False
+        other = other[(overlap >= UNSURE) | (np.maximum(sizes[other], sizes[i]) < SKETCH) & (overlap > 0)]
+        if len(other) and sizes[i] >= LONG:
+            other = other[_union_sketch(retained[i], retained[other]) >= UNSURE]
+        if not len(other):
+            continue
+        own = values[starts[i]:ends[i]]
+        mark[own] = True
+        lengths = sizes[other]
+        edges = np.append(0, np.cumsum(lengths))
+        members = np.repeat(starts[other] - edges[:-1], lengths) + np.arange(edges[-1])
+        common = np.add.reduceat(mark[values[members]].astype(np.int64), edges[:-1])
+        mark[own] = False
+        similar = other[100 * common >= SIMILAR * (sizes[i] + lengths - common)]
+        joined, first = np.unique(label[similar], return_index=True)
+        links += [(int(ids[i]), int(ids[j])) for j in similar[first]]
+        label[np.isin(label, joined)] = label[i]
+    return links
+
+
+_SETS = ["first", "block", "part", "doc_id", "component", "asks", "shingles"]
+
+
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of a partition sorted by group, block and part, give the links that join; a part fits in memory."""
+    def links(table: pa.Table) -> pa.RecordBatch:
+        key = np.stack([table[c].to_numpy() for c in _SETS[:3]])
         edges = [0, *(np.flatnonzero((key[:, 1:] != key[:, :-1]).any(0)) + 1).tolist(), table.num_rows]
-        sketch = table["sketch"].combine_chunks()
-        values, places = sketch.flatten().to_numpy(), np.append(0, np.cumsum(sketch.value_lengths().to_numpy()))
-        ids, components, sizes, kept = (table[c].to_numpy() for c in ("doc_id", "component", "n_shingles", "kept"))
-        found = [np.empty((2, 0), np.int64)]
+        sets = table["shingles"].combine_chunks()
+        values, ends = sets.flatten().to_numpy(), np.cumsum(sets.value_lengths().to_numpy().astype(np.int64))
+        ids, components, asks = (table[c].to_numpy() for c in _SETS[3:6])
+        found = []
         for i, j in zip(edges, edges[1:]):
             if j - i > 1:
-                rows = np.repeat(np.arange(j - i), np.diff(places[i:j + 1]))
-                found.append(_compare(ids[i:j], components[i:j], sizes[i:j], rows, values[places[i]:places[j]], int(kept[i])))
-        a, b = np.unique(np.sort(np.concatenate(found, axis=1), axis=0), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                low = ends[i - 1] if i else 0
+                found += joining_links(ids[i:j], components[i:j], asks[i:j], values[low:ends[j - 1]], ends[i:j] - low)
+        return pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
 
     held: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
         table = table if held is None else pa.concat_tables([held, table])
         last = table.slice(table.num_rows - 1)
-        same = np.logical_and.reduce([table[c].to_numpy() == last[c].to_numpy() for c in ("key", "first", "second")])
-        begin = int(np.argmax(same)) if len(same) else 0  # the last block may go on in the next batch
+        same = np.logical_and.reduce([table[c].to_numpy() == last[c].to_numpy() for c in _SETS[:3]])
+        begin = int(np.argmax(same)) if len(same) else 0  # the last part may go on in the next batch
         if begin:
-            yield pairs(table.slice(0, begin))
+            yield links(table.slice(0, begin))
         held = table.slice(begin)
     if held is not None and held.num_rows:
-        yield pairs(held)
-
+        yield links(held)
 
-def _open_pairs(members: DataFrame, classes: DataFrame, components: DataFrame, docs: DataFrame) -> DataFrame:
-    """Pairs that share a list, may be similar, and are not yet in one component.
 
-    Only members of long lists get a wide sketch, drawn from their texts again.
-    """
-    labelled = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = (labelled.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("key"))
-    unsettled = store(labelled.join(mixed, "key"), "unsettled-lists")
-    in_long = unsettled.where(f"n > {LONG}").select("doc_id").distinct()
-    wide = docs.join(in_long, "doc_id", "left_semi").mapInArrow(_wide_sketch, "doc_id long, wide array<int>")
-    rows = (unsettled.join(classes, "doc_id").join(wide, "doc_id", "left")
-            .withColumn("blocks", F.expr(f"cast(ceil(n / {BLOCK}) as int)"))
-            .withColumn("own", F.expr("cast(pmod(xxhash64(doc_id), blocks) as int)"))
-            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-            .withColumn("kept", F.expr(f"if(n > {LONG}, {WIDE}, {SKETCH})"))
-            .select("key", F.least("own", "other").alias("first"), F.greatest("own", "other").alias("second"),
-                    "doc_id", "component", "n_shingles", "kept",
-                    F.expr(f"if(n > {LONG}, wide, transform(sketch, v -> cast(shiftright(v, 32) as int)))").alias("sketch")))
-    return (rows.repartition("key", "first", "second").sortWithinPartitions("key", "first", "second")
-            .mapInArrow(_compare_lists, "a long, b long").distinct())
-
-
-def near_copies(docs: DataFrame) -> DataFrame:
+def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sets = pa.array([shingles(t).astype(np.int64) for t in batch["text"].to_pylist()], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["doc_id", "shingles"])
+
+
+def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Links within each part of each group. ``members`` has all of _SETS but the shingles."""
+    rows = members.join(sets, "doc_id").select(_SETS)
+    return rows.repartition("first", "block", "part").sortWithinPartitions("first", "block", "part").mapInArrow(_compare, "a long, b long")
+
+
+def _class_links(classes: DataFrame, docs: DataFrame, part: int) -> DataFrame:
+    """Links that join all similar classes."""
+    groups = store(_groups(classes), "groups")
+    wanted = groups.select("doc_id").distinct()
+    sets = store(docs.join(wanted, "doc_id", "left_semi").distinct().mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
+
+    parts = groups.groupBy("first").agg(F.ceil(F.sum("n_shingles") / part).alias("parts"))
+    own = F.pmod(F.xxhash64("doc_id"), "parts")
+    dealt = (groups.join(parts, "first")  # the smallest member goes to every part
+             .withColumn("part", F.explode(F.when(F.col("doc_id") == F.col("first"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own)))))
+    alone = dealt.select("first", F.lit(0).alias("block"), "part", "doc_id", F.col("doc_id").alias("component"), F.lit(True).alias("asks"))
+    links = store(_links(alone, sets), "links")
+
+    split = store(groups.join(parts.where("parts > 1"), "first"), "split-groups")
+    if split.isEmpty():
+        return links
+    components = store(connected_components(links), "components")
+    label = lambda name: components.select(F.col("node").alias(name), F.col("component").alias(f"of_{name}"))
+    known = (split.join(label("doc_id"), "doc_id", "left").join(label("first"), "first", "left")
+             .withColumn("component", F.coalesce("of_doc_id", "doc_id")).withColumn("part", own)
+             .withColumn("open", F.col("component") != F.coalesce("of_first", "first")))
+    blocks = (known.where("open").groupBy("first").agg(F.ceil(F.sum("n_shingles") / part).alias("blocks")))
+    known = known.join(blocks, "first")  # groups with nothing open are done
+    others = known.withColumn("block", F.explode(F.expr("sequence(0, blocks - 1)"))).withColumn("asks", F.lit(False))
+    asking = (known.where("open").withColumn("block", F.pmod(F.xxhash64("doc_id", F.lit(1)), "blocks"))
+              .withColumn("part", F.explode(F.expr("sequence(0, parts - 1)"))).withColumn("asks", F.lit(True)))
+    return links.union(store(_links(others.select(_SETS[:6]).union(asking.select(_SETS[:6])), sets), "links"))
+
+
+def near_copies(docs: DataFrame, part: int = PART) -> DataFrame:
     """Per input row: doc_id, n_shingles, component_id (smallest id reachable over links) and kept."""
     docs = id_and_text(docs)
     drawn = store(sketches(docs), "sketches")
@@ -225,14 +222,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
                     .select("set_name", "r.*"), "shingle-sets")
     same = (named.select("doc_id", "set_name").join(classes.select("set_name", F.col("doc_id").alias("b")), "set_name")
             .where("doc_id <> b").select(F.col("doc_id").alias("a"), "b"))
-    classes = classes.drop("set_name")
-    postings = _postings(classes)
-    lists = postings.groupBy("key").agg(F.min("doc_id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = store(postings.join(lists, "key"), "list-members")
-
-    links = _links(members.where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct(), classes, docs)
-    rest = _open_pairs(members, classes, store(connected_components(links), "components"), docs)
-    links = links.union(_links(rest, classes, docs))
+    links = _class_links(classes.drop("set_name"), docs, part)
     components = connected_components(links.union(same)).withColumnRenamed("node", "doc_id")
     return (drawn.select("doc_id", "n_shingles").join(components, "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),

@@ -4,10 +4,11 @@ import hashlib
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from casetrail.llm.exact_copies import drop_exact_copies, exact_copies
-from casetrail.llm.near_copies import drop_near_copies, near_copies, shingles
+from casetrail.llm.near_copies import PART, drop_near_copies, joining_links, near_copies, shingles
 from casetrail.llm.repeated_passages import divide, multikey_quicksort, remove_repeats
 from casetrail.operators.components import connected_components
 
@@ -56,7 +57,16 @@ def test_drop_exact_copies_keeps_one_row_and_all_columns(spark, rows):
     assert kept.count() == len({t or "" for _, t, *_ in rows})
 
 
-def test_near_copies_match_all_pairs(spark, rows):
+@pytest.mark.parametrize("part", [PART, 300])
+def test_near_copies_match_all_pairs(spark, rows, part):
+    rng = random.Random(9)
+    base, passage = _words(rng, 150), _words(rng, 40)
+    for i in range(1000, 1090):  # near copies of one text, many too far from each other, and shorter and shorter ones
+        other = list(base) if i % 3 else base[:150 - i % 60]
+        for _ in range(rng.randrange(9)):
+            other[rng.randrange(len(other))] = f"new{rng.randrange(40)}"
+        rows = rows + [(i, " ".join(other), "c", "r")]
+    rows = rows + [(i, " ".join(passage + _words(rng, 60)), "c", "r") for i in range(2000, 2060)]  # unrelated but for a passage
     sets = {i: set(shingles(t or "").tolist()) for i, t, *_ in rows}
     parent = {i: i for i in sets}
 
@@ -68,11 +78,29 @@ def test_near_copies_match_all_pairs(spark, rows):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
             low, high = sorted((root(a), root(b)))
             parent[high] = low
-    got = near_copies(spark.createDataFrame(rows, SCHEMA)).collect()
+    got = near_copies(spark.createDataFrame(rows, SCHEMA), part).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {
         i: (len(s), root(i), root(i) == i) for i, s in sets.items()}
 
 
+def test_links_join_long_texts_and_stay_few():
+    rng = np.random.default_rng(3)
+    base = np.unique(rng.integers(0, 1 << 62, 3000))
+    sets = [np.unique(np.concatenate([rng.choice(base, 3000 - 60 * (i % 12), replace=False), rng.integers(0, 1 << 62, 20 * (i % 12))])) for i in range(60)]
+    sets += [np.unique(np.concatenate([base[:50], rng.integers(0, 1 << 62, 2000)])) for _ in range(200)]  # a passage in unrelated texts
+    links = joining_links(np.arange(260), np.arange(260), np.ones(260, bool), np.concatenate(sets), np.cumsum([len(s) for s in sets]))
+    similar = {(a, b) for a, b in combinations(range(260), 2)
+               if 100 * (n := len(np.intersect1d(sets[a], sets[b]))) >= 75 * (len(sets[a]) + len(sets[b]) - n)}
+    assert {tuple(sorted(link)) for link in links} <= similar and len(links) < 60
+    parts = []  # what is joined, with all similar pairs and with the links alone
+    for pairs in (similar, links):
+        label = list(range(260))
+        for a, b in pairs:
+            label = [label[a] if x == label[b] else x for x in label]
+        parts.append({frozenset(i for i, x in enumerate(label) if x == y) for y in label})
+    assert parts[0] == parts[1]
+
+
 def test_near_copies_of_odd_tables(spark, rows):
     empty = spark.createDataFrame([], SCHEMA)
     assert near_copies(empty).count() == drop_near_copies(empty).count() == exact_copies(empty).count() == 0
