@@ -26,7 +26,8 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # a special token's string in a text is ordinary text
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(special) or r"(?!)")  # found by the tokenizer before it splits words
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         size = max(vocabulary.values()) + 1
         self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
@@ -70,6 +71,19 @@ class Encoder:
             self.known.update(zip(new, [x.tobytes() for x in self._encode([" " + w for w in new])]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
+        whole = [k for k, t in enumerate(texts) if self.special.search(t)]
+        if whole:
+            texts = list(texts)
+            found = self._encode([texts[k] for k in whole])
+            for k in whole:
+                texts[k] = ""
+            out = self._by_words(texts)
+            for k, ids in zip(whole, found):
+                out[k] = ids.tobytes()
+            return out
+        return self._by_words(texts)
+
+    def _by_words(self, texts: list[str]) -> list[bytes]:
         if self.zero is not None:  # white space never matters
             cut = [["", *t.replace("\n", " ").split(" ")] for t in texts]
         else:

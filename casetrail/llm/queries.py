@@ -10,7 +10,7 @@ from casetrail.llm.encoding import default_tokenizer
 from casetrail.llm.exact_copies import exact_copies
 from casetrail.llm.lexical_search import ranked_search
 from casetrail.llm.near_copies import near_copies
-from casetrail.llm.packing import packed_documents, sequence_digest, sequences
+from casetrail.llm.packing import sequence_digest, sequences
 from casetrail.llm.personal_data import KINDS, personal_data
 from casetrail.llm.repeated_passages import remove_repeats
 from casetrail.llm.tables import read_table
@@ -44,8 +44,7 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into as few sequences of at most 1024 tokens as best fit finds."""
-    packed = packed_documents(read_table(spark, tables_dir, "documents"), default_tokenizer("byte_bpe_50k.json"), end_id=2, with_ids=True)
-    return sequence_digest(sequences(packed))
+    return sequence_digest(sequences(read_table(spark, tables_dir, "documents"), default_tokenizer("byte_bpe_50k.json"), end_id=2))
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,18 +25,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from casetrail.llm.encoding import encoder
-from casetrail.llm.tables import id_and_text, ship_package
+from casetrail.llm.tables import id_and_text, open_folder, ship_package
 
 _PART = "part long, ids string, docs string, width long, n_docs long, n_nulls long, n_tokens long"
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
-
-
 def _map(path: str, dtype) -> np.ndarray:
     """A flat file, memory-mapped where the shared folder is mounted."""
-    system, name = _open(path)
+    system, name = open_folder(path)
     if isinstance(system, fs.LocalFileSystem):
         return np.memmap(name, dtype, "r") if system.get_file_info(name).size else np.empty(0, dtype)
     with system.open_input_file(name) as f:
@@ -48,7 +44,7 @@ def write_token_files(docs: DataFrame, out_dir: str, tokenizer: str, end_id: int
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, code = TaskContext.get().partitionId(), encoder(tokenizer)
         end, name = np.array([end_id], code.dtype).tobytes(), f"{part:07d}-{uuid.uuid4().hex[:12]}"
-        system, folder = _open(out_dir)
+        system, folder = open_folder(out_dir)
         system.create_dir(folder, recursive=True)
         n_docs = n_nulls = n_tokens = 0
         with system.open_output_stream(f"{folder}/{name}.ids") as ids, \
@@ -92,4 +88,5 @@ def read_token_files(spark: SparkSession, out_dir: str) -> DataFrame:
                         [pa.array(index[a:a + 10_000, 1], pa.int64(), mask=null), pa.array(starts + p["base"], pa.int64()),
                          pa.array(ends - starts, pa.int64()), pa.array(crc, pa.int64())],
                         ["doc_id", "start", "n_tokens", "ids_crc32"])
-    return (parts.repartition("part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+    tasks = max(1, manifest.count())  # stated, as Spark would join the few small rows into one task
+    return (parts.repartition(tasks, "part").mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))

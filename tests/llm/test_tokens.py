@@ -8,7 +8,7 @@ import pytest
 from tokenizers import Tokenizer, models
 
 from casetrail.llm.encoding import Encoder, default_tokenizer
-from casetrail.llm.packing import packed_documents, plan, sequences
+from casetrail.llm.packing import BUNDLE, plan, sequences
 from casetrail.llm.queries import packed_sequences
 from casetrail.llm.token_counts import SPACE, TokenCounter, read_pieces
 from casetrail.llm.token_files import read_token_files, write_token_files
@@ -21,10 +21,10 @@ TEXTS = ["", " ", "  a  b \n c\n\n d ", "a\tb 100 0 00 x0", "É é́ ß x \x1c y
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_whole_texts(name):
-    code = Encoder(default_tokenizer(name))
+    code, plain = Encoder(default_tokenizer(name)), Tokenizer.from_file(default_tokenizer(name))
     for _ in range(2):  # the second time from memory
         got = [np.frombuffer(x, code.dtype).tolist() for x in code.encode(TEXTS)]
-        assert got == [code.tokenizer.encode(t, add_special_tokens=False).ids for t in TEXTS]
+        assert got == [plain.encode(t, add_special_tokens=False).ids for t in TEXTS]
 
 
 def test_token_counts_match_a_unigram_model():
@@ -41,36 +41,32 @@ def test_token_files_round_trip(spark, tmp_path):
     rows = [(i * 7 % 11, t) for i, t in enumerate(TEXTS)] + [(None, "no id"), (99, None), (99, None)]
     write_token_files(spark.createDataFrame(rows, "doc_id long, text string").repartition(3), str(tmp_path), path, 2)
     got = sorted(map(tuple, read_token_files(spark, str(tmp_path)).collect()), key=lambda r: r[1])
-    code, start = Encoder(path), 0
+    code, start = Tokenizer.from_file(path), 0
     for (doc_id, text), row in zip(sorted(rows, key=lambda r: (r[0] is not None, r[0])), got, strict=True):
-        ids = [*code.tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
+        ids = [*code.encode(text or "", add_special_tokens=False).ids, 2]
         assert row == (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert sum(os.path.getsize(tmp_path / f) for f in os.listdir(tmp_path) if f.endswith(".ids")) == 2 * start
 
 
-def test_packing_is_gapless_and_whole(spark):
+@pytest.mark.parametrize("bundle", [BUNDLE, 2000])
+def test_packing_is_gapless_and_whole(spark, bundle):
     rows = [(i, "ab cd " * (i * 13 % 90)) for i in range(120)] + [(500, None), (501, "x y " * 900)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     path = default_tokenizer("byte_bpe_50k.json")
-    packed = packed_documents(docs, path, 2, tokens=128, with_ids=True)
-    bins, texts = {}, {}
-    for r in packed.collect():
-        bins.setdefault(r.sequence_id, []).append((r.offset, r.length))
-        texts.setdefault(r.doc_id, []).append((r.start, r.ids))
-        assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes())
-    for parts in bins.values():
+    texts, packed = {}, sequences(docs, path, 2, tokens=128, bundle=bundle).collect()
+    for r in packed:
         at = 0
-        for offset, length in sorted(parts):
-            assert offset == at
-            at += length
-        assert at <= 128
+        for p in r.pieces:
+            assert p.offset == at
+            at += p.length
+            texts.setdefault(p.doc_id, []).append((p.start, r.ids[p.offset:at]))
+        assert at == len(r.ids) <= 128
+    assert len({r.sequence_id for r in packed}) == len(packed)
     code = Tokenizer.from_file(path)
     for doc_id, text in rows:
         assert sum((ids for _, ids in sorted(texts[doc_id])), []) == [*code.encode(text or "", add_special_tokens=False).ids, 2]
-    total = sum(length for parts in bins.values() for _, length in parts)
-    assert len(bins) <= -(-total // 128) + 2
-    assert {r.sequence_id: len(r.ids) for r in sequences(packed).collect()} == {k: sum(n for _, n in v) for k, v in bins.items()}
+    assert len(packed) <= -(-sum(len(r.ids) for r in packed) // 128) + (2 if bundle > 2000 else 8)
 
 
 def test_packed_sequences_hold_every_text(spark, tmp_path):
@@ -79,7 +75,7 @@ def test_packed_sequences_hold_every_text(spark, tmp_path):
     packed = pack_sequences(spark, docs, "").collect()
     found = {}
     for r in packed:
-        assert len(r.ids) == sum(r.lengths) <= 1024
+        assert len(r.ids) == sum(p.length for p in r.pieces) <= 1024
         for p in r.pieces:
             found.setdefault(p.doc_id, []).append((p.start, r.ids[p.offset:p.offset + p.length]))
     code = Tokenizer.from_file(default_tokenizer("byte_bpe_50k.json"))
