@@ -11,7 +11,7 @@ from casetrail.llm.decontamination import drop_contaminated
 from casetrail.llm.encoding import default_tokenizer
 from casetrail.llm.exact_copies import drop_exact_copies
 from casetrail.llm.near_copies import drop_near_copies
-from casetrail.llm.packing import packed_documents, sequences
+from casetrail.llm.packing import sequences
 from casetrail.llm.tables import read_table, store
 from casetrail.llm.toxicity import drop_toxic
 
@@ -38,7 +38,7 @@ def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir:
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Sequences of at most 1024 token ids, each with the pieces of documents in it."""
-    return sequences(packed_documents(docs, default_tokenizer("byte_bpe_50k.json"), end_id=2, with_ids=True))
+    return sequences(docs, default_tokenizer("byte_bpe_50k.json"), end_id=2)
 
 
 STAGES = [
