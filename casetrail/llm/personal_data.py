@@ -55,7 +55,7 @@ def pattern_spans(text: str) -> list[Span]:
             end = m.end()
             found.append(("email", start, end))
     for m in _ip.finditer(text):
-        if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        if all(len(p) <= 3 and int(p or 0) <= 255 for p in (p.lstrip("0") for p in m[0].split("."))):
             found.append(("ip", *m.span()))
     for m in _card.finditer(text):
         if 12 <= len(digits := _no_digit.sub("", m[0])) <= 19 and _luhn(digits):
@@ -116,9 +116,11 @@ def train(docs: DataFrame, sample: int = SAMPLE, around: int = 2 * WIDTH) -> Tag
                 if at is not None:
                     parts.append((not spans, text[max(0, at - around):at + around]))
             yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in parts], pa.bool_()), pa.array([p[1] for p in parts], pa.string())], ["bare", "text"])
+    # one of each hash bucket, so that tasks pass on no more than ``sample`` rows in all
     rows = (id_and_text(docs).mapInArrow(crop, "bare boolean, text string")
-            .orderBy("bare", F.xxhash64("text"), "text").limit(sample).collect())
-    x, y = labelled_windows([r["text"] for r in rows])
+            .groupBy(F.pmod(F.xxhash64("text"), F.lit(sample)).alias("bucket"))
+            .agg(F.min(F.struct("bare", F.xxhash64("text", F.lit(1)).alias("order"), "text")).alias("r")).orderBy("bucket").collect())
+    x, y = labelled_windows([r["r"]["text"] for r in rows])
     if not y.any():
         return None
     tagger = Tagger(2 * len(KINDS) + 1)

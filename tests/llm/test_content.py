@@ -119,3 +119,9 @@ def test_personal_data_of_odd_rows(spark):
     got = [(r.doc_id, [(s.kind, s.start, s.end) for s in r.spans if s.by_pattern]) for r in personal_data(docs).collect()]
     assert got == [(1, [("email", 9, 20)])] * 2 + [(2, []), (None, []), (3, [("ip", 5, 13)])]
     assert personal_data(docs.limit(0)).count() == 0
+
+
+def test_addresses_with_endless_numbers():
+    zeros = "0" * 5000  # more digits than Python turns into a number
+    assert pattern_spans(f"{zeros}.0.0.1 {zeros}7.1.1.1 1{zeros}.0.0.0 1.2.3.256") == [
+        ("ip", 0, 5006), ("ip", 5007, 10014)]
