@@ -187,7 +187,7 @@ def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
 def _class_links(classes: DataFrame, docs: DataFrame, part: int) -> DataFrame:
     """Links that join all similar classes."""
     groups = store(_groups(classes), "groups")
-    wanted = groups.select("doc_id").distinct()
+    wanted = groups.select("doc_id").distinct().hint("merge")  # the same plan at every size, as the ids grow with the corpus
     sets = store(docs.join(wanted, "doc_id", "left_semi").distinct().mapInArrow(_sets, "doc_id long, shingles array<long>"), "sets")
 
     parts = groups.groupBy("first").agg(F.ceil(F.sum("n_shingles") / part).alias("parts"))
