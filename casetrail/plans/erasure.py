@@ -39,7 +39,7 @@ def _stored_records(spark: SparkSession, root: str) -> dict[str, tuple[Callable,
     column, json_id = F.col(CASE_ID), lambda c: F.get_json_object(c, f"$.{CASE_ID}")
     lines = (spark.read.text, lambda df, path: df.write.mode("overwrite").text(path), json_id("value"))
     pages = (spark.read.parquet, write_parquet, json_id("record"))
-    unchanged = {"nullValue": "﷐", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}  # keeps "" apart from NULL
+    unchanged = {"nullValue": "\ufdd0", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}  # keeps "" apart from NULL
     return {f"{root}/raw/{name}": how for name, how in {
         "api_csv": (lambda path: read_csv(spark, path, multi_line=True, **unchanged), land_csv, column),
         "db_json": lines, "api_json": lines, "_fetched": pages, "_pages": pages, "cuarentena_api": pages}.items()} | {
