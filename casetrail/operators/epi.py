@@ -408,3 +408,43 @@ def age_standardized_incidence(cases: DataFrame, population: DataFrame) -> DataF
         F.coalesce(lived_in(F.col("n")), F.lit(0)).alias("casos"),
         (100000.0 * lived_in(F.col("n")) / lived_in(F.col("poblacion"))).alias("cruda"),
         (100000.0 * lived_in(F.col("_nacional") * F.col("n") / F.expr("nullif(poblacion, 0)")) / lived_in(F.col("_nacional"))).alias("estandarizada"))
+
+
+CUBE = [DEPT, "mes", "banda", "sexo"]
+
+
+def case_cube(cases: DataFrame) -> DataFrame:
+    """Cases, deaths and median age for every combination of department, month, age band and sex, with all subtotals.
+
+    ``desglose`` names the columns that a row is broken down by; in these, NULL means unknown.
+    Cases are first counted by age, so what is multiplied for the subtotals doesn't grow with them.
+    """
+    age = F.when(F.col("edad_anios") >= 0, F.col("edad_anios"))
+    counted = (cases.select(DEPT, F.trunc("fecha_notificacion", "month").alias("mes"), age_band(F.col("edad_anios")).alias("banda"), "sexo",
+                            age.alias("_edad"), F.coalesce(_is_death(), F.lit(False)).alias("_muerte"))
+               .groupBy(*CUBE, "_edad").agg(F.count(F.lit(1)).alias("_n"), F.count_if("_muerte").alias("_m")))
+    by = F.concat_ws(",", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in CUBE])
+    return (counted.cube(*CUBE).agg(by.alias("desglose"), F.sum("_n").alias("casos"), F.sum("_m").alias("muertes"),
+                                    F.expr("percentile(_edad, 0.5D, _n)").alias("edad_mediana"))
+            .select("desglose", *CUBE, "casos", "muertes", "edad_mediana"))
+
+
+def death_disparity(cases: DataFrame) -> DataFrame:
+    """Odds of dying in each ``grupo`` against all others of the same age band, sex and department.
+
+    The strata are pooled by the Mantel-Haenszel odds ratio, its 95 % interval follows Robins,
+    Breslow and Greenland. Both are NULL where no stratum allows a comparison.
+    """
+    strata = ["banda", "sexo", DEPT]
+    counts = (cases.withColumn("banda", age_band(F.col("edad_anios"))).where("estado is not null and banda is not null and grupo is not null")
+              .groupBy("grupo", *strata).agg(F.count(F.lit(1)).alias("casos"), F.count_if(_is_death()).alias("a")))
+    alike = Window.partitionBy(*strata)  # a row for each group
+    table = (counts.withColumn("n", F.sum("casos").over(alike)).withColumn("b", F.expr("casos - a"))
+             .withColumn("c", F.sum("a").over(alike) - F.col("a")).withColumn("d", F.expr("n - a - b - c"))
+             .selectExpr("grupo", "casos", "a", "a * d / n as r", "b * c / n as s", "(a + d) / n as p", "(b + c) / n as q"))
+    sums = table.groupBy("grupo").agg(F.sum("casos").alias("casos"), F.sum("a").alias("muertes"), *[
+        F.sum(F.expr(e)).alias(n) for n, e in (("R", "r"), ("S", "s"), ("pr", "p * r"), ("mixed", "p * s + q * r"), ("qs", "q * s"))])
+    ratio = F.when((F.col("R") > 0) & (F.col("S") > 0), F.col("R") / F.col("S"))
+    spread = F.expr("1.96D * sqrt(pr / nullif(2 * R * R, 0) + mixed / nullif(2 * R * S, 0) + qs / nullif(2 * S * S, 0))")
+    return sums.select("grupo", "casos", "muertes", ratio.alias("razon"), (ratio * F.exp(-spread)).alias("ic_bajo"),
+                       (ratio * F.exp(spread)).alias("ic_alto"))

@@ -9,6 +9,8 @@ the case id; re-fetched copies of a record collapse before they cross the networ
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,14 +31,15 @@ _FIELDS = [c for c in STANDARD_COLUMNS if c not in ("id_de_caso", "nombre_depart
 
 def _typed(rows: DataFrame, case_id: Column, fuente: str, dept: str, muni: str, reporte: str, notificacion: str,
            inicio: str, diagnostico: str, muerte: str, recuperacion: str, edad: str, unidad: str, sexo: str,
-           contagio: str, ubicacion: str, estado: str, recuperado: str, tipo_rec: str) -> DataFrame:
-    """Typed rows of one feed, named by the feed's own columns.
+           contagio: str, ubicacion: str, estado: str, recuperado: str, tipo_rec: str, keep: Sequence[str]) -> DataFrame:
+    """Typed rows of one feed, named by the feed's own columns; those in ``keep`` are carried along as they are.
 
     The age and its unit are parsed once in a first projection and then referenced; Spark keeps
     such non-trivial expressions in their own projection instead of repeating them per branch.
     """
     c = F.col
     parsed = rows.select(
+        *keep,
         case_id.alias("id_de_caso"),
         report_age(clean_text(c(edad).cast("string"))).alias("_edad"),
         lenient_int(c(unidad)).alias("_unidad"),
@@ -47,7 +50,7 @@ def _typed(rows: DataFrame, case_id: Column, fuente: str, dept: str, muni: str,
     ).where(F.col("id_de_caso").isNotNull())
     years = age_in_years(F.col("_edad"), F.col("_unidad"))
     return parsed.select(
-        "id_de_caso",
+        *keep, "id_de_caso",
         F.lit(fuente).alias("fuente"),
         pad_code(F.col("_dept"), 2).alias("codigo_departamento"),
         pad_code(F.col("_muni"), 5).alias("codigo_municipio"),
@@ -64,23 +67,23 @@ def _typed(rows: DataFrame, case_id: Column, fuente: str, dept: str, muni: str,
     )
 
 
-def typed_api_rows(api: DataFrame) -> DataFrame:
+def typed_api_rows(api: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """API rows with a valid id (trimmed, 1-18 digits), typed; other rows are dropped."""
     return _typed(api, case_id_from_text(F.col("id_de_caso")), "api", "departamento", "ciudad_municipio",
                   "fecha_reporte_web", "fecha_de_notificaci_n", "fecha_inicio_sintomas", "fecha_diagnostico",
                   "fecha_muerte", "fecha_recuperado", "edad", "unidad_medida", "sexo", "fuente_tipo_contagio",
-                  "ubicacion", "estado", "recuperado", "tipo_recuperacion")
+                  "ubicacion", "estado", "recuperado", "tipo_recuperacion", keep)
 
 
-def typed_db_rows(db: DataFrame) -> DataFrame:
+def typed_db_rows(db: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Database rows typed by the same rules."""
     return _typed(db, F.col("id_de_caso").cast("long"), "db", "codigo_divipola_departamento",
                   "codigo_divipola_municipio", "fecha_reporte_web", "fecha_notificacion", "fecha_inicio_sintomas",
                   "fecha_diagnostico", "fecha_muerte", "fecha_recuperacion", "edad", "unidad_medida_edad", "sexo",
-                  "tipo_contagio", "ubicacion_caso", "estado", "recuperado", "tipo_recuperacion")
+                  "tipo_contagio", "ubicacion_caso", "estado", "recuperado", "tipo_recuperacion", keep)
 
 
-def pick_one_per_case(typed: DataFrame) -> DataFrame:
+def pick_one_per_case(typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Keep one row per id: database over API, then the latest fecha_reporte, then the largest row.
 
     The last key only makes the choice deterministic when two different API rows tie.
@@ -89,10 +92,10 @@ def pick_one_per_case(typed: DataFrame) -> DataFrame:
         (F.col("fuente") == "db").alias("_db"),
         F.col("fecha_reporte"),
         *[F.col(f) for f in _FIELDS if f not in ("fuente", "fecha_reporte")],
-        F.col("fuente"),
+        F.col("fuente"), *keep,
     )
     best = typed.groupBy("id_de_caso").agg(F.max(ranked).alias("_best"))
-    return best.select("id_de_caso", *[F.col(f"_best.{f}").alias(f) for f in _FIELDS])
+    return best.select("id_de_caso", *[F.col(f"_best.{f}").alias(f) for f in [*_FIELDS, *keep]])
 
 
 def department_names(divipola: DataFrame) -> DataFrame:

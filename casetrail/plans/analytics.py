@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casetrail.functions import trim_controls
 from casetrail.operators import changes, epi, quality
-from casetrail.operators.standardize import standardize_cases as _standardize
+from casetrail.operators.standardize import pick_one_per_case, standardize_cases as _standardize, typed_api_rows, typed_db_rows
 from casetrail.plans.refined import valid_case_rows
 from casetrail.plans.trusted import trusted_from_tables
 from casetrail.sources.tables import load_table
@@ -258,3 +259,17 @@ def outbreak_episodes_by_municipality(spark: SparkSession, tables_dir: str) -> D
 def age_standardized_incidence(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Incidence of women and men per department, comparable between young and old populations."""
     return epi.age_standardized_incidence(standardized(spark, tables_dir), load_table(spark, tables_dir, "poblacion_edad_sexo"))
+
+
+def ethnic_death_disparity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether an ethnic group's cases die more often than others of the same age, sex and department."""
+    api, db = _feeds(spark, tables_dir)
+    code = lambda column: F.when(trim_controls(F.col(column).cast("string")).rlike(r"^[1-6]\z"), trim_controls(F.col(column).cast("string")))
+    typed = (typed_api_rows(api.withColumn("grupo", code("per_etn_")), ["grupo"])
+             .unionByName(typed_db_rows(db.withColumn("grupo", code("pertenencia_etnica")), ["grupo"])))
+    return epi.death_disparity(pick_one_per_case(typed, ["grupo"]))
+
+
+def hospital_stay_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long stays in hospital and intensive care last and where patients go next, to plan beds."""
+    return changes.hospital_stay_paths(_updates(spark, tables_dir))

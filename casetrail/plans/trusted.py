@@ -7,16 +7,22 @@ with no shuffle; the write is a map-only stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from casetrail.operators.clean import nullify_sentinels, trim_text
 from casetrail.operators.conform import conform_schema, rename_columns, union_by_name
+from casetrail.operators.places import restore_codes
 from casetrail.session import new_work_dir
 from casetrail.sinks.files import write_csv
 from casetrail.sources.files import read_csv_parts
 from casetrail.sources.tables import load_table
 from casetrail.spec import API_RENAMES, TRUSTED_COLUMNS, ZERO_DATE
 
+log = logging.getLogger(__name__)
+
 
 def conform_api_feed(api: DataFrame) -> DataFrame:
     """API feed renamed and projected on the trusted columns (text)."""
@@ -65,3 +71,13 @@ def build_trusted(spark: SparkSession, tables_dir: str, zone: str | None = None)
     zone = zone or f"{new_work_dir(spark, 'trusted')}/casos"
     write_trusted_zone(trusted_from_tables(spark, tables_dir), zone)
     return read_trusted_zone(spark, zone)
+
+
+def restore_trusted_codes(spark: SparkSession, tables_dir: str, zone: str | None = None) -> DataFrame:
+    """Write the trusted zone with the place codes that the API feed lacks, found from the written names."""
+    zone = zone or f"{new_work_dir(spark, 'trusted')}/casos"
+    filled = restore_codes(trusted_from_tables(spark, tables_dir), load_table(spark, tables_dir, "divipola"))
+    codes, seen = ["codigo_divipola_departamento", "codigo_divipola_municipio"], Observation()
+    write_trusted_zone(filled.observe(seen, F.count_if(F.col(codes[0]).isNull() | F.col(codes[1]).isNull()).alias("n")), zone)
+    log.info("restore_trusted_codes: %d rows still lack a code", seen.get["n"])
+    return filled.select("id_de_caso", "nombre_departamento", "nombre_municipio", *codes, "completado")

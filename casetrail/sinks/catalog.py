@@ -31,9 +31,8 @@ def ensure_database(spark: SparkSession, database: str, location: str | None = N
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
 
 
-def _replace(spark: SparkSession, name: str, rows: DataFrame, folder: str) -> None:
-    """Store ``rows`` in a new folder and only then let the table point to it."""
-    rows.write.parquet(folder)
+def point_table(spark: SparkSession, name: str, folder: str) -> None:
+    """Let the table show the rows stored in ``folder``."""
     stored = spark.read.parquet(folder)
     if spark.catalog.tableExists(name):
         if spark.table(name).schema == stored.schema:
@@ -43,6 +42,12 @@ def _replace(spark: SparkSession, name: str, rows: DataFrame, folder: str) -> No
     spark.catalog.createTable(name, path=folder, source="parquet", schema=stored.schema)
 
 
+def _replace(spark: SparkSession, name: str, rows: DataFrame, folder: str) -> None:
+    """Store ``rows`` in a new folder and only then let the table point to it."""
+    rows.write.parquet(folder)
+    point_table(spark, name, folder)
+
+
 def publish_tables(spark: SparkSession, database: str, paths_by_table: dict[str, str],
                    mode: str = "overwrite", location: str | None = None,
                    raise_on_failure: bool = True) -> DataFrame:
