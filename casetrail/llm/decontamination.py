@@ -3,11 +3,12 @@
 Documents and items are normalised alike: A-Z lower-cased, words of ASCII letters, digits and
 all characters beyond ASCII. Every run of WINDOW consecutive words of an item (the whole item
 if it is shorter) is a pattern of one Aho-Corasick automaton, and each document is scanned once.
-Matches are mapped back to word numbers and to character spans of the original text.
+The automaton's letters are numbers of the items' words, so it has a node for each word of a
+pattern. Matches are word numbers, which are mapped back to character spans of the original text.
 
 The automaton is built in each Python worker from broadcast item texts. Benchmarks beyond
-``block_bytes`` are dealt into blocks of that size, scanned one automaton after the other, so
-neither the broadcasts nor the automata grow with the benchmark.
+``block_bytes`` are dealt into blocks of that size, so neither the broadcasts nor the automata
+grow with the benchmark. Each block's automaton then scans SCAN_BYTES of texts before the next one's.
 
 A text without words, or NULL, has no hits. Items without an id or without words are left out;
 repeated items count once.
@@ -25,15 +26,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casetrail.llm.tables import id_and_text, keep_texts
+from casetrail.llm.tables import id_and_text, keep_texts, larger_batches
 
 WINDOW = 13
 MIN_SHARE = 20  # contaminated: at least one word in 20 is hit
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 4 << 20
+SCAN_BYTES = 64 << 20
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 _NORMAL = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                 for b in range(256))
-_automata: dict[str, ahocorasick.Automaton] = {}
+_UNKNOWN = 0  # the number of all words that are in no item
+_automata: dict[str, tuple[ahocorasick.Automaton, dict[bytes, int]]] = {}
 
 
 def words(text: str) -> list[bytes]:
@@ -41,24 +44,20 @@ def words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_NORMAL).split()
 
 
-def _haystack(found: list[bytes]) -> str:
-    return f" {b' '.join(found).decode('latin-1')} "  # a character for each byte; blanks mark word borders
-
-
-def build_automaton(items: list[tuple[int, str]], window: int = WINDOW) -> ahocorasick.Automaton:
-    """Matches of an item's windows give (words in the window, ids of the items that have it)."""
-    owners: dict[str, tuple[int, set[int]]] = {}
+def build_automaton(items: list[tuple[int, str]], window: int = WINDOW) -> tuple[ahocorasick.Automaton, dict[bytes, int]]:
+    """The automaton and the numbers of the words; matches give (words in the window, ids of the items that have it)."""
+    numbers: dict[bytes, int] = {}
+    owners: dict[tuple[int, ...], set[int]] = {}
     for item_id, text in items:
-        found = words(text)
+        found = [numbers.setdefault(w, len(numbers) + 1) for w in words(text)]
         for i in range(max(1, len(found) - window + 1) if found else 0):
-            part = found[i:i + window]
-            owners.setdefault(_haystack(part), (len(part), set()))[1].add(item_id)
-    automaton = ahocorasick.Automaton()
-    for pattern, value in owners.items():
-        automaton.add_word(pattern, value)
+            owners.setdefault(tuple(found[i:i + window]), set()).add(item_id)
+    automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+    for pattern, ids in owners.items():
+        automaton.add_word(pattern, (len(pattern), ids))
     if owners:
         automaton.make_automaton()
-    return automaton
+    return automaton, numbers
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> list:
@@ -83,17 +82,14 @@ def _scanner(blocks: list, window: int):
         hits: list = [None] * len(texts)
         items: list[set[int]] = [set() for _ in texts]
         for block in blocks:
-            if not len(machine := automaton(*block)):
+            machine, numbers = automaton(*block)
+            if not numbers:
                 continue
             for k, parts in enumerate(found):
-                matches = list(machine.iter(_haystack(parts))) if parts else []
-                if not matches:
-                    continue
-                ends = np.cumsum([len(w) + 1 for w in parts])
-                if hits[k] is None:
+                matches = list(machine.iter(tuple([numbers.get(w, _UNKNOWN) for w in parts]))) if parts else []
+                if matches and hits[k] is None:
                     hits[k] = np.zeros(len(parts), bool)
-                for end, (size, owners) in matches:
-                    last = int(np.searchsorted(ends, end))
+                for last, (size, owners) in matches:
                     hits[k][last - size + 1:last + 1] = True
                     items[k] |= owners
         return [(len(p), h, sorted(i)) for p, h, i in zip(found, hits, items)]
@@ -119,10 +115,11 @@ _LOWER = {i: i + 32 for i in range(65, 91)}
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                    block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Per document: doc_id, n_words, n_hit, items (ids found), spans (start, end) and contaminated."""
-    scan = _scanner(_blocks(benchmark, block_bytes), window)
+    blocks = _blocks(benchmark, block_bytes)
+    scan = _scanner(blocks, window)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in larger_batches(batches, SCAN_BYTES) if len(blocks) > 1 else batches:
             texts = batch["text"].to_pylist()
             rows = scan(texts)
             n_hit = [0 if h is None else int(h.sum()) for _, h, _ in rows]
@@ -140,6 +137,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                       block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with all their columns."""
-    scan = _scanner(_blocks(benchmark, block_bytes), window)
+    blocks = _blocks(benchmark, block_bytes)
+    scan = _scanner(blocks, window)
     return keep_texts(docs, lambda texts: [not is_contaminated(n, 0 if h is None else int(h.sum()))
-                                           for n, h, _ in scan(texts)])
+                                           for n, h, _ in scan(texts)], SCAN_BYTES if len(blocks) > 1 else 0)

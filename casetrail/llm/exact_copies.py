@@ -111,11 +111,11 @@ def exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
 def drop_exact_copies(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """The rows of ``docs`` that exact_copies keeps, with all their columns."""
     kept = store(exact_copies(docs, block_bytes).where("kept")
-                 .select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_sha"), "same_rows"), "kept-texts")
+                 .select("doc_id", "text_sha256", "same_rows"), "kept-texts")
 
     def rows(which: DataFrame) -> DataFrame:
-        return docs.join(which, F.col("doc_id").eqNullSafe(F.col("_id"))
-                         & (F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256) == F.col("_sha")), "left_semi")
+        return docs.alias("d").join(which.alias("w"), F.col("d.doc_id").eqNullSafe(F.col("w.doc_id"))
+                                    & (F.sha2(F.coalesce("d.text", F.lit("")).cast("binary"), 256) == F.col("w.text_sha256")), "left_semi")
 
     repeated = kept.where("same_rows > 1")
     if repeated.isEmpty():

@@ -12,7 +12,7 @@ from casetrail.llm.encoding import default_tokenizer
 from casetrail.llm.exact_copies import drop_exact_copies
 from casetrail.llm.near_copies import drop_near_copies
 from casetrail.llm.packing import sequences
-from casetrail.llm.tables import read_table, store
+from casetrail.llm.tables import read_table, store_last
 from casetrail.llm.toxicity import drop_toxic
 
 
@@ -51,7 +51,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    docs = read_table(spark, tables_dir, "documents")
+    docs, spent = read_table(spark, tables_dir, "documents"), []
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, tables_dir), name)
+        docs, folder = store_last(lambda: stage(spark, docs, tables_dir), name, spent)
+        spent = [folder]
     return docs
