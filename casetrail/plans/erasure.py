@@ -2,7 +2,8 @@
 
 A zone's folder can't be rewritten while it is read. So the rows that stay are first written to a
 copy beside it, and the folder is then replaced from the copy. If a run stops in between, the next
-one first completes that replacement, so no kept row is lost. The copies are removed at the end.
+one first completes that replacement, so no kept row is lost. Each copy is removed as soon as its
+folder is replaced, so the store never holds more than one.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from casetrail.operators.changes import winning_changes
 from casetrail.plans.flow import analyze_trusted_zone
 from casetrail.plans.refined import DEFAULT_DATABASE
 from casetrail.plans.trusted import read_trusted_zone, write_trusted_zone
-from casetrail.sinks.files import land_csv, write_parquet
+from casetrail.sinks.files import land_csv, land_lines, write_parquet
 from casetrail.sinks.folders import exists, is_whole, remove_made
 from casetrail.sources.files import read_csv
 from casetrail.spec import CASE_ID
@@ -37,7 +38,7 @@ def without_cases(rows: DataFrame, case_id: Column, ids: DataFrame) -> DataFrame
 def _stored_records(spark: SparkSession, root: str) -> dict[str, tuple[Callable, Callable, Column]]:
     """Folders of a run that may hold case records: how to read, how to write, and where the id is."""
     column, json_id = F.col(CASE_ID), lambda c: F.get_json_object(c, f"$.{CASE_ID}")
-    lines = (spark.read.text, lambda df, path: df.write.mode("overwrite").text(path), json_id("value"))
+    lines = (spark.read.text, land_lines, json_id("value"))
     pages = (spark.read.parquet, write_parquet, json_id("record"))
     unchanged = {"nullValue": "\ufdd0", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}  # keeps "" apart from NULL
     return {f"{root}/raw/{name}": how for name, how in {
@@ -52,8 +53,9 @@ def erase_withdrawn_cases(spark: SparkSession, root: str, updates: DataFrame, da
     All other rows stay as they are, repeats, header lines and rows without a valid id included. A
     second run changes nothing. Returns the new reports.
     """
-    ids = withdrawn_ids(updates)
-    copies = []
+    listed = f"{root}/_limpio/retirados"  # found once; a short list is sent to the rows, not the rows to it
+    write_parquet(withdrawn_ids(updates), listed)
+    ids = spark.read.parquet(listed)
     for folder, (read, write, case_id) in _stored_records(spark, root).items():
         if not exists(spark, folder):
             continue
@@ -61,8 +63,7 @@ def erase_withdrawn_cases(spark: SparkSession, root: str, updates: DataFrame, da
         if is_whole(spark, copy):  # left by a run that stopped while it replaced the folder
             write(read(copy), folder)
         write(without_cases(read(folder), case_id, ids), copy)
-        copies.append(copy)
         write(read(copy), folder)
-    for copy in copies:
         remove_made(spark, copy)
+    remove_made(spark, listed)
     return analyze_trusted_zone(spark, f"{root}/trusted/casos", f"{root}/refined", database, f"{root}/warehouse/{database}.db")

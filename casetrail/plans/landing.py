@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from casetrail.operators.conform import json_object, records_to_table
 from casetrail.session import new_work_dir
-from casetrail.sinks.files import land_csv, land_json
+from casetrail.sinks.files import land_csv, land_json, land_lines
 from casetrail.sources import api as api_source
 from casetrail.sources.files import read_json
 from casetrail.sources.tables import load_table
@@ -95,7 +95,7 @@ def land_api_extract(spark: SparkSession, raw_dir: str, limit: int | None = DEFA
     taken.select("batch_id", "offset_no", "position", "record").write.mode("overwrite").parquet(f"{raw_dir}/_fetched")
     quarantined.write.mode("overwrite").parquet(f"{raw_dir}/cuarentena_api")
     stored = spark.read.parquet(f"{raw_dir}/_fetched")
-    stored.select("record").write.mode("overwrite").text(f"{raw_dir}/api_json")
+    land_lines(stored.select("record"), f"{raw_dir}/api_json")
     rows = flatten_api_records(stored)
     land_csv(rows.select(*API_COLUMNS), f"{raw_dir}/api_csv")
     return flatten_api_records(spark.read.parquet(f"{raw_dir}/_fetched"))

@@ -1,5 +1,6 @@
 """The flow from a register served in pages and a database, both replaced here, and what it leaves when they fail."""
 
+import gzip
 import io
 import json
 import os
@@ -164,9 +165,13 @@ def test_withdrawn_cases_are_in_no_stored_file(spark, tmp_path):
             header = [(",".join(API_COLUMNS),)] if name == "raw/api_csv" else []
             left = [r for r in lines if not any(t in r[0].replace("x11", "") for t in ("11", "12"))]
             assert sorted(set(read(name)) | set(header)) == sorted(set(left) | set(header)) and len(left) < len(lines)
+    searched = set()
     for folder, _, names in os.walk(root):
-        for name in (n for n in names if n.endswith((".csv", ".json", ".txt"))):
-            text = open(os.path.join(folder, name)).read().replace("x11", "")
+        assert not [n for n in names if n.endswith((".csv", ".json", ".txt"))]
+        for name in (n for n in names if n.endswith((".csv.gz", ".json.gz", ".txt.gz"))):
+            text = gzip.open(os.path.join(folder, name), "rt").read().replace("x11", "")
+            searched.add(os.path.basename(folder))
             assert "11" not in text and "12" not in text
+    assert searched == {"api_csv", "db_json", "casos"}
     assert not os.listdir(f"{root}/_limpio")
     spark.sql("DROP DATABASE erased_db CASCADE")
