@@ -177,9 +177,12 @@ def nowcast(cases: DataFrame, as_of: str | None = None, recent_days: int = 28, m
     ``as_of`` defaults to the latest notification date. Only what was known at ``as_of``
     (cases published by then) is used. The delay distribution
     F(k) comes from notification days at least ``max_delay`` days before ``as_of``, which are
-    complete; each recent day's observed count is divided by F(as_of - day).
+    complete; each recent day's observed count is divided by F(as_of - day). All of it is read from
+    the counts per pair of days, which are stored, so the cases are worked out once.
     """
-    dated = cases.where(F.col("fecha_notificacion").isNotNull() & F.col("fecha_reporte").isNotNull())
+    shared_dir(cases.sparkSession)
+    dated = (cases.where(F.col("fecha_notificacion").isNotNull() & F.col("fecha_reporte").isNotNull())
+             .groupBy("fecha_notificacion", "fecha_reporte").agg(F.count(F.lit(1)).alias("casos")).checkpoint())
     t = F.to_date(F.lit(as_of)) if as_of else None
     if t is None:
         t_val = dated.agg(F.max("fecha_notificacion")).first()[0]
@@ -188,12 +191,12 @@ def nowcast(cases: DataFrame, as_of: str | None = None, recent_days: int = 28, m
     delay = F.greatest(F.datediff("fecha_reporte", "fecha_notificacion"), F.lit(0))
     base = known.where((F.col("fecha_notificacion") <= F.date_sub(t, max_delay))
                        & (F.col("fecha_notificacion") > F.date_sub(t, max_delay + history_days)))
-    hist = base.groupBy(F.least(delay, F.lit(max_delay)).alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    hist = base.groupBy(F.least(delay, F.lit(max_delay)).alias("k")).agg(F.sum("casos").alias("n"))
     cdf = hist.select("k", (F.sum("n").over(Window.orderBy("k").rowsBetween(Window.unboundedPreceding, 0))
                             / F.sum("n").over(Window.partitionBy())).alias("F"))
     lags = F.broadcast(cdf)  # at most max_delay + 1 rows
     days = (known.where(F.col("fecha_notificacion") > F.date_sub(t, recent_days))
-            .groupBy("fecha_notificacion").agg(F.count(F.lit(1)).alias("observados"))
+            .groupBy("fecha_notificacion").agg(F.sum("casos").alias("observados"))
             .withColumn("k", F.datediff(t, F.col("fecha_notificacion"))))
     # the fraction reported by lag k is the CDF at the largest observed delay not above k
     joined = days.join(lags.withColumnRenamed("k", "_k"), F.col("_k") <= F.col("k"), "left")
