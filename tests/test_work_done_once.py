@@ -1,8 +1,36 @@
 """Steps that must not be repeated, or run as code that the JVM does not compile, on large tables."""
 
+import re
+
+from pyspark.sql import functions as F
+
+from casetrail.functions import parse_case_date, parse_iso_date
 from casetrail.operators.models import nowcast
+from casetrail.operators.standardize import case_ids, typed_api_rows, typed_db_rows
 from casetrail.plans.analytics import standardized
+from casetrail.sources.tables import load_table
+
+
+def test_typing_rows_is_compiled(spark, sf0001, capsys):
+    for rows in (typed_api_rows(load_table(spark, sf0001, "api_case_rows")), typed_db_rows(load_table(spark, sf0001, "db_case_rows"))):
+        rows.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000  # the JVM compiles no longer method
+
+
+def test_impossible_dates_are_null(spark):
+    day = "2020-02-29"
+    texts = {f"{day} 23:59:59": day, f" {day} 00:00:00\t": day, "0000-00-00 00:00:00": None, "2021-02-29 00:00:00": None,
+             "2020-13-01 00:00:00": None, "0000-01-01 00:00:00": None, f"{day} 24:00:00": None, day: None, f"{day} 00:00:00x": None}
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select(
+        "t", parse_case_date(F.col("t")).cast("string"), parse_iso_date(F.col("t")).cast("string")).collect()
+    assert {r[0]: r[1] for r in got} == {r[0]: r[2] for r in got} == texts
 
 
 def test_nowcast_works_the_cases_out_once(spark, sf0001):
     assert not nowcast(standardized(spark, sf0001)).inputFiles()
+
+
+def test_case_ids_are_those_of_the_standardized_cases(spark, sf0001):
+    ids = case_ids(load_table(spark, sf0001, "api_case_rows"), load_table(spark, sf0001, "db_case_rows"))
+    assert sorted(ids.collect()) == sorted(standardized(spark, sf0001).select("id_de_caso").collect())
