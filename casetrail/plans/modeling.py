@@ -8,9 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from casetrail.operators import linkage, models
 from casetrail.plans.analytics import standardized
 from casetrail.session import new_work_dir
+from casetrail.sinks.files import write_parquet
 from casetrail.sources.tables import load_table
 
 
+def _risk_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns that the death-risk model uses, stored, so that fitting and scoring work them out once."""
+    path = f"{new_work_dir(spark, 'risk_cases')}/casos"
+    write_parquet(standardized(spark, tables_dir).select("id_de_caso", "edad_anios", "estado", "sexo", models.DEPT, "tipo_contagio"), path)
+    return spark.read.parquet(path)
+
+
 def link_case_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids grouped by shared personal and date details, closed transitively."""
     return linkage.link_case_records(standardized(spark, tables_dir), load_table(spark, tables_dir, "api_case_rows"),
@@ -42,7 +50,7 @@ def nowcast_recent_cases(spark: SparkSession, tables_dir: str, as_of: str | None
 
 def death_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether cases with a higher death-risk score do die as often as it says, in ten groups of held-out cases."""
-    cases = standardized(spark, tables_dir)
+    cases = _risk_cases(spark, tables_dir)
     return models.calibration(models.score_death_risk(models.fit_death_risk(cases), cases, "label"))
 
 

@@ -2,12 +2,14 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from casetrail.functions import parse_case_date, parse_iso_date
 from casetrail.operators.models import nowcast
 from casetrail.operators.standardize import case_ids, typed_api_rows, typed_db_rows
 from casetrail.plans.analytics import standardized
+from casetrail.plans.modeling import death_risk_calibration
 from casetrail.sources.tables import load_table
 
 
@@ -31,6 +33,11 @@ def test_nowcast_works_the_cases_out_once(spark, sf0001):
     assert not nowcast(standardized(spark, sf0001)).inputFiles()
 
 
+@pytest.mark.parametrize("job", [death_risk_calibration])
+def test_scoring_reads_the_stored_cases(spark, sf0001, job):
+    assert not [f for f in job(spark, sf0001).inputFiles() if "_case_rows" in f]
+
+
 def test_case_ids_are_those_of_the_standardized_cases(spark, sf0001):
     ids = case_ids(load_table(spark, sf0001, "api_case_rows"), load_table(spark, sf0001, "db_case_rows"))
     assert sorted(ids.collect()) == sorted(standardized(spark, sf0001).select("id_de_caso").collect())
