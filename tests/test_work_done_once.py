@@ -9,7 +9,7 @@ from casetrail.functions import parse_case_date, parse_iso_date
 from casetrail.operators.models import nowcast
 from casetrail.operators.standardize import case_ids, typed_api_rows, typed_db_rows
 from casetrail.plans.analytics import standardized
-from casetrail.plans.modeling import death_risk_calibration
+from casetrail.plans.modeling import death_risk_calibration, death_risk_model
 from casetrail.sources.tables import load_table
 
 
@@ -33,7 +33,7 @@ def test_nowcast_works_the_cases_out_once(spark, sf0001):
     assert not nowcast(standardized(spark, sf0001)).inputFiles()
 
 
-@pytest.mark.parametrize("job", [death_risk_calibration])
+@pytest.mark.parametrize("job", [death_risk_model, death_risk_calibration])
 def test_scoring_reads_the_stored_cases(spark, sf0001, job):
     assert not [f for f in job(spark, sf0001).inputFiles() if "_case_rows" in f]
 
