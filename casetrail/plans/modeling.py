@@ -6,6 +6,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from casetrail.operators import linkage, models
+from casetrail.operators.standardize import case_ids
 from casetrail.plans.analytics import standardized
 from casetrail.session import new_work_dir
 from casetrail.sinks.files import write_parquet
@@ -21,8 +22,8 @@ def _risk_cases(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def link_case_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ids grouped by shared personal and date details, closed transitively."""
-    return linkage.link_case_records(standardized(spark, tables_dir), load_table(spark, tables_dir, "api_case_rows"),
-                                     load_table(spark, tables_dir, "db_case_rows"))
+    api, db = load_table(spark, tables_dir, "api_case_rows"), load_table(spark, tables_dir, "db_case_rows")
+    return linkage.link_case_records(case_ids(api, db), api, db)
 
 
 def death_risk_model(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
