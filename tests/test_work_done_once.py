@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from casetrail.functions import parse_case_date, parse_iso_date
 from casetrail.operators.models import nowcast
 from casetrail.operators.standardize import case_ids, typed_api_rows, typed_db_rows
+from casetrail.plans import jobs
 from casetrail.plans.analytics import standardized
 from casetrail.plans.modeling import death_risk_calibration, death_risk_model
 from casetrail.sources.tables import load_table
@@ -41,3 +42,13 @@ def test_scoring_reads_the_stored_cases(spark, sf0001, job):
 def test_case_ids_are_those_of_the_standardized_cases(spark, sf0001):
     ids = case_ids(load_table(spark, sf0001, "api_case_rows"), load_table(spark, sf0001, "db_case_rows"))
     assert sorted(ids.collect()) == sorted(standardized(spark, sf0001).select("id_de_caso").collect())
+
+
+def test_round_trip_counts_changed_values(spark, sf0001, tmp_path, monkeypatch):
+    read = jobs.read_csv_parts
+    made_up = F.when(F.col("sexo") == "F", "X").otherwise(F.col("sexo"))  # a reader that changes one column
+    monkeypatch.setattr(jobs, "read_csv_parts", lambda *a: read(*a).withColumn("sexo", made_up))
+    counts = dict(jobs.trusted_round_trip(spark, sf0001, root=str(tmp_path)).collect())
+    women = jobs.trusted_from_tables(spark, sf0001).where("sexo = 'F'").count()
+    assert counts.pop("sexo") == women > 0 and not any(counts.values())
+    assert spark.read.parquet(f"{tmp_path}/changed").count() == women
