@@ -10,6 +10,7 @@ from casetrail.operators.models import nowcast
 from casetrail.operators.standardize import case_ids, typed_api_rows, typed_db_rows
 from casetrail.plans import jobs
 from casetrail.plans.analytics import standardized
+from casetrail.plans.landing import land_db_table
 from casetrail.plans.modeling import death_risk_calibration, death_risk_model
 from casetrail.sources.tables import load_table
 
@@ -44,6 +45,11 @@ def test_case_ids_are_those_of_the_standardized_cases(spark, sf0001):
     assert sorted(ids.collect()) == sorted(standardized(spark, sf0001).select("id_de_caso").collect())
 
 
+def test_landed_rows_are_compressed(spark, sf0001, tmp_path):
+    landed = land_db_table(spark, sf0001, raw_dir=str(tmp_path))
+    assert all(f.endswith(".json.gz") for f in landed.inputFiles())
+
+
 def test_round_trip_counts_changed_values(spark, sf0001, tmp_path, monkeypatch):
     read = jobs.read_csv_parts
     made_up = F.when(F.col("sexo") == "F", "X").otherwise(F.col("sexo"))  # a reader that changes one column
