@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casetrail.operators import linkage, models
 from casetrail.operators.standardize import case_ids
-from casetrail.plans.analytics import standardized
+from casetrail.plans.analytics import notified, standardized
 from casetrail.session import new_work_dir
 from casetrail.sinks.files import write_parquet
 from casetrail.sources.tables import load_table
@@ -36,17 +36,17 @@ def death_risk_model(spark: SparkSession, tables_dir: str, model_path: str | Non
 
 def cluster_department_curves(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
     """Departments grouped by the shape of their normalized weekly curves."""
-    return models.cluster_curves(standardized(spark, tables_dir), k)
+    return models.cluster_curves(notified(spark, tables_dir), k)
 
 
 def forecast_daily_cases(spark: SparkSession, tables_dir: str, horizon: int = 14) -> DataFrame:
     """Fourteen-day daily case forecasts per department."""
-    return models.forecast_daily(standardized(spark, tables_dir), horizon)
+    return models.forecast_daily(notified(spark, tables_dir), horizon)
 
 
 def nowcast_recent_cases(spark: SparkSession, tables_dir: str, as_of: str | None = None) -> DataFrame:
     """Eventual counts of the last 28 notification days as known at ``as_of`` (default: latest publication)."""
-    return models.nowcast(standardized(spark, tables_dir), as_of)
+    return models.nowcast(notified(spark, tables_dir), as_of)
 
 
 def death_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,4 +57,4 @@ def death_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far the fourteen-day forecast would have been off every four weeks of the past."""
-    return models.backtest_forecast(standardized(spark, tables_dir))
+    return models.backtest_forecast(notified(spark, tables_dir))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from casetrail.functions import parse_case_date, parse_iso_date
 from casetrail.operators.models import nowcast
-from casetrail.operators.standardize import case_ids, typed_api_rows, typed_db_rows
-from casetrail.plans import jobs
+from casetrail.operators.standardize import case_ids, standardize_cases, typed_api_rows, typed_db_rows
+from casetrail.plans import analytics, jobs
 from casetrail.plans.analytics import standardized
 from casetrail.plans.landing import land_db_table
 from casetrail.plans.modeling import death_risk_calibration, death_risk_model
@@ -22,6 +22,24 @@ def test_typing_rows_is_compiled(spark, sf0001, capsys):
         assert sizes and max(sizes) < 8000  # the JVM compiles no longer method
 
 
+@pytest.mark.parametrize("job", [analytics.rolling_7day_cases])
+def test_counts_by_day_read_no_other_columns(spark, sf0001, capsys, job):
+    job(spark, sf0001).explain("formatted")
+    read = [s for s in re.findall(r"ReadSchema: (.*)", capsys.readouterr().out) if "fecha_reporte_web" in s]
+    assert read and not [s for s in read if re.search("edad|estado|sexo|fecha_muerte|recuperacion", s)]
+
+
+@pytest.mark.parametrize("last", ["fecha_reporte", "fecha_notificacion", "edad_anios", "estado"])
+def test_fewer_columns_have_the_same_values(spark, sf0001, last):
+    api, db, places = (load_table(spark, sf0001, t) for t in ("api_case_rows", "db_case_rows", "divipola"))
+    # made up for the test: rows of one case and publication day that differ in their other values
+    rivals = api.withColumns({"departamento": F.lit("5"), "estado": F.lit("Grave"), "edad": F.lit("7"), "fecha_de_notificaci_n": F.lit("2020-04-01 00:00:00")})
+    columns = ["id_de_caso", "nombre_departamento", last]
+    some = standardize_cases(api.union(rivals), db, places, columns)
+    whole = standardize_cases(api.union(rivals), db, places).select(*columns)
+    assert some.count() == whole.count() and some.exceptAll(whole).isEmpty()
+
+
 def test_impossible_dates_are_null(spark):
     day = "2020-02-29"
     texts = {f"{day} 23:59:59": day, f" {day} 00:00:00\t": day, "0000-00-00 00:00:00": None, "2021-02-29 00:00:00": None,
