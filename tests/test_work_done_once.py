@@ -22,7 +22,8 @@ def test_typing_rows_is_compiled(spark, sf0001, capsys):
         assert sizes and max(sizes) < 8000  # the JVM compiles no longer method
 
 
-@pytest.mark.parametrize("job", [analytics.rolling_7day_cases, analytics.cumulative_cases_by_department])
+@pytest.mark.parametrize("job", [analytics.rolling_7day_cases, analytics.cumulative_cases_by_department,
+                                 analytics.reporting_delay_by_department])
 def test_counts_by_day_read_no_other_columns(spark, sf0001, capsys, job):
     job(spark, sf0001).explain("formatted")
     read = [s for s in re.findall(r"ReadSchema: (.*)", capsys.readouterr().out) if "fecha_reporte_web" in s]
