@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from casetrail.functions import parse_case_date, parse_iso_date
+from casetrail.functions import canonical_status, parse_case_date, parse_iso_date, trim_controls
 from casetrail.operators.models import nowcast
 from casetrail.operators.standardize import case_ids, standardize_cases, typed_api_rows, typed_db_rows
 from casetrail.plans import analytics, jobs
@@ -50,6 +50,23 @@ def test_impossible_dates_are_null(spark):
     assert {r[0]: r[1] for r in got} == {r[0]: r[2] for r in got} == texts
 
 
+def test_only_texts_with_something_to_trim_are_searched(spark, capsys):
+    texts = {"Córdoba": "Córdoba", "Bogotá": "Bogotá", "a\x1f": "a", "\x00a b": "a b", " ñ ": "ñ", "\x7f": "\x7f", "!": "!", "\u2003": "\u2003",
+             " ": "", "": "", None: None}
+    trimmed = spark.createDataFrame([(t,) for t in texts], "t string").select("t", trim_controls(F.col("t")).alias("trimmed"))
+    assert dict(trimmed.collect()) == texts
+    trimmed.explain()
+    assert re.search(r"CASE WHEN .* THEN t#\d+ ELSE ", capsys.readouterr().out)
+
+
+def test_only_unusual_statuses_are_lower_cased(spark, capsys):
+    texts = {"Fallecido": "Fallecido", "FALLECIDO": "Fallecido", " leve\t": "Leve", "Grave ": "Grave", "N/A": None, "": None, None: None}
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", canonical_status(F.col("t")).alias("estado"))
+    assert dict(found.collect()) == texts
+    found.explain()
+    assert re.search(r"CASE WHEN t#\d+ IN \(.*\) THEN t#\d+ ELSE", capsys.readouterr().out)
+
+
 def test_nowcast_works_the_cases_out_once(spark, sf0001):
     assert not nowcast(standardized(spark, sf0001)).inputFiles()
 
