@@ -1,6 +1,7 @@
 """Token ids, counts, files and packing against plain versions."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -27,6 +28,17 @@ def test_encoder_equals_whole_texts(name):
         assert got == [plain.encode(t, add_special_tokens=False).ids for t in TEXTS]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_encoder_holds_the_words_of_few_texts(name):
+    code, texts = Encoder(default_tokenizer(name)), ["some words " * 250] * 2000
+    code.encode(texts[:1])
+    tracemalloc.start()
+    size = sum(map(len, code.encode(texts)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < size + 10_000_000  # the words of all texts take over 50 MB
+
+
 def test_token_counts_match_a_unigram_model():
     pieces = read_pieces(default_tokenizer("piece_bpe_32k.model"))
     counter = TokenCounter(pieces)
